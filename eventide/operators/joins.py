@@ -67,7 +67,7 @@ def asof_latest(facts: DataFrame, versions: DataFrame, keys: Sequence[str], posi
     v = versions.select(
         *keys, F.col(position).alias("_ev_pos"), F.lit(vkind).alias("_ev_kind"),
         *[F.col(t).alias(f"_ev_tie{i}") for i, t in enumerate(tie)],
-        F.struct(F.col(position).alias(position), *[F.col(t) for t in tie],
+        F.struct(F.col(position).alias(position), *[F.col(t) for t in tie if t not in payload],
                  *[F.col(p) for p in payload]).alias("_ev_v"),
         F.lit(None).cast(facts.schema[fact_id].dataType).alias("_ev_rid"),
         *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols if c not in keys])

@@ -2,29 +2,32 @@
 
 This is the target of the key-value and database-upsert jobs when no external
 store is attached. A table is a folder of snapshot versions ``v=<n>``; an upsert
-reads the newest version, replaces the rows whose key appears in the batch (a
-``null`` value column set to ``_deleted`` removes the key), and writes version
-``n + 1``. A version is never rewritten while it may be read, and applying the
-same batch again yields the same contents, so a retried batch is harmless.
-
-For a real database, ``write_jdbc_batch`` hands each batch to Spark's JDBC writer
-(staging table); the merge into the keyed table then runs in the database.
+reads the newest complete version, merges the batch, and writes version ``n + 1``.
+A version is never rewritten while it may be read.
+
+With an ``order`` column the merge keeps, per key, the row with the greatest
+order among the stored rows and the batch. That makes an upsert idempotent and
+order-independent: applying any part of the input again leaves the contents
+unchanged. Deletes are kept as tombstones (``deleted`` true) so a replayed older
+row cannot bring a deleted key back; readers see live rows only.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    jvm, path, fs = _fs(spark, table)
     if not fs.exists(path):
         return []
     out = []
@@ -35,53 +38,57 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
+def read_keyed(spark: SparkSession, table: str, deleted: str | None = None,
+               live_only: bool = True) -> DataFrame | None:
+    """Newest complete version of a keyed table (live rows only, by default)."""
     v = _versions(spark, table)
-    return spark.read.parquet(f"{table}/v={v[-1]}") if v else None
+    if not v:
+        return None
+    df = spark.read.parquet(f"{table}/v={v[-1]}")
+    if deleted is not None and live_only:
+        df = df.where(~F.coalesce(F.col(deleted), F.lit(False))).drop(deleted)
+    return df
 
 
 def upsert_keyed(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str],
                  order: str | None = None, deleted: str | None = None, retries: int = 3) -> DataFrame:
-    """Merge ``batch`` into the keyed ``table`` and return the new contents.
+    """Merge ``batch`` into the keyed ``table``; return the live contents afterwards.
 
-    Within the batch the row with the greatest ``order`` wins per key (any row when
-    ``order`` is None and keys are unique). Rows whose ``deleted`` column is true
-    remove their key. The write is retried up to ``retries`` times.
+    Without ``order`` every key in the batch replaces the stored row (keys must be
+    unique in the batch). With ``order`` the greatest order per key wins across
+    stored and new rows. Rows whose ``deleted`` column is true delete their key.
+    The write is retried up to ``retries`` times; a failed attempt leaves no
+    ``_SUCCESS`` marker, so readers never see it.
     """
-    cols = [c for c in batch.columns if c != deleted]
+    current = read_keyed(spark, table, deleted, live_only=False)
+    cols = batch.columns
     if order is not None:
-        latest = batch.groupBy(*keys).agg(F.max_by(F.struct(*batch.columns), F.col(order)).alias("_r"))
-        batch = latest.select("_r.*")
-    current = read_keyed(spark, table)
-    if current is None:
+        pool = batch if current is None else current.select(*cols).unionByName(batch)
+        merged = pool.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r")).select("_r.*")
+    elif current is None:
         merged = batch
     else:
         kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-        merged = kept.select(*cols).unionByName(batch.select(*batch.columns), allowMissingColumns=True)
-    if deleted is not None:
-        merged = merged.where(~F.coalesce(F.col(deleted), F.lit(False))).drop(deleted)
-    merged = merged.select(*cols)
+        merged = kept.select(*cols).unionByName(batch)
     versions = _versions(spark, table)
     target = f"{table}/v={(versions[-1] + 1) if versions else 0}"
-    last_error = None
+    error = None
     for _ in range(max(1, retries)):
         try:
             merged.write.mode("overwrite").parquet(target)
+            error = None
             break
-        except Exception as e:  # a failed attempt leaves no _SUCCESS marker; retry the batch
-            last_error = e
-    else:
-        raise last_error
-    return spark.read.parquet(target)
+        except Exception as e:
+            error = e
+    if error is not None:
+        raise error
+    return read_keyed(spark, table, deleted)
 
 
 def write_jdbc_batch(batch: DataFrame, url: str, staging_table: str, properties: dict | None = None) -> None:
-    """Write one batch to a staging table of a database through Spark's JDBC writer."""
-    batch.write.mode("overwrite").jdbc(url, staging_table, properties=properties or {})
-
-
-def local_path(path: str) -> str:
-    return path.removeprefix("file:") if path.startswith("file:") or "://" not in path else path
+    """Write one batch to a staging table of a database through Spark's JDBC writer.
 
-
-__all__ = ["upsert_keyed", "read_keyed", "write_jdbc_batch", "local_path", "os"]
+    The database then merges the staging table into the keyed target in one
+    statement; Spark's JDBC writer has no merge of its own.
+    """
+    batch.write.mode("overwrite").jdbc(url, staging_table, properties=properties or {})
