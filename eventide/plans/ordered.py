@@ -18,7 +18,11 @@ from eventide.operators.count_windows import number_rows, sliding_count_windows,
 from eventide.operators.prefix import prefix_scan
 
 SECOND = 1000
-PAGE = F.col("properties").getItem("pageId")
+
+
+def page() -> "F.Column":
+    """The page id property of an action."""
+    return F.col("properties").getItem("pageId")
 
 
 def _actions(spark, data_dir, columns, where=None) -> DataFrame:
@@ -49,8 +53,8 @@ def session_history_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_last_visit_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guid, page id -> event time of the last visit in arrival order (keyed map state)."""
-    acts = _actions(spark, data_dir, ["guid", "ts_ms", "properties"], PAGE.isNotNull())
-    last = (acts.groupBy("guid", PAGE.alias("page"))
+    acts = _actions(spark, data_dir, ["guid", "ts_ms", "properties"], page().isNotNull())
+    last = (acts.groupBy("guid", page().alias("page"))
                 .agg(F.max_by("ts_ms", "record_id").alias("ts_ms")))
     return (last.groupBy("guid")
                 .agg(F.map_from_entries(F.collect_list(F.struct("page", "ts_ms"))).alias("pages"))
