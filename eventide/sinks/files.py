@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # CSV options under which every text value round-trips: nothing is trimmed, the
 # empty string is quoted while null is left empty, and quoted newlines are read back.
@@ -31,10 +32,17 @@ def write_csv_export(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
 
 
+# Read-side marker of a quoted empty field; it differs from the (unquoted, empty) null marker.
+EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_csv_export(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Read a CSV export back: unquoted empty fields are null, quoted ones the empty string."""
     opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(target)
+    opts["emptyValue"] = EMPTY_MARKER
+    df = spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(target)
+    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in strings})
 
 
 def write_partitioned(df: DataFrame, target: str, partition_by: Sequence[str], fmt: str = "json",

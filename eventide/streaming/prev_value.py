@@ -37,8 +37,10 @@ def pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: Group
                         "guid": [guid] * len(rows), "value": values})
 
 
-def previous_values(actions: DataFrame) -> DataFrame:
-    """``(record_id, guid, value)`` for a stream of actions with record_id, guid, event_id."""
+def previous_values(actions: DataFrame, fn=pair_with_previous) -> DataFrame:
+    """``(record_id, guid, value)`` for a stream of actions with record_id, guid, event_id.
+
+    ``fn`` is the per-guid state function (``pair_with_previous`` unless wrapped).
+    """
     return (actions.select("record_id", "guid", "event_id").groupBy("guid")
-            .applyInPandasWithState(pair_with_previous, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
