@@ -12,7 +12,8 @@ that holds a third of the rows.
 column and runs three small plans:
 
 1. a window per ``(key, bucket)`` for the running value inside the bucket,
-2. one aggregate per ``(key, bucket)`` (partial aggregation runs map-side),
+2. the bucket totals, read off the last row of each bucket (the window output is
+   already partitioned by key and bucket, so this needs no shuffle),
 3. a window over the per-bucket totals of each key (at most ``buckets + 2``
    rows per key) for the exclusive prefix of earlier buckets,
 
@@ -129,14 +130,19 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[st
         base = base.withColumn(_G, F.struct(*[F.col(k) for k in keys]))
     part = [_G, _B] if keyed else [_B]
     order_struct = F.struct(*[F.col(c) for c in order])
-    frame = (Window.partitionBy(*part).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    spec = Window.partitionBy(*part).orderBy(*order)
+    upto = spec.rowsBetween(Window.unboundedPreceding, 0)
+    before = spec.rowsBetween(Window.unboundedPreceding, -1)
 
-    local_cols = {f"_ev_l_{n}": _local(op, e, order_struct).over(frame) for n, (op, e) in aggs.items()}
+    local_cols = {f"_ev_i_{n}": _local(op, e, order_struct).over(upto) for n, (op, e) in aggs.items()}
+    if not inclusive:
+        local_cols.update({f"_ev_l_{n}": _local(op, e, order_struct).over(before) for n, (op, e) in aggs.items()})
     with_local = base.withColumns(local_cols)
 
-    totals = base.groupBy(*part).agg(
-        *[_local(op, e, order_struct).alias(f"_ev_t_{n}") for n, (op, e) in aggs.items()])
+    # a bucket's total is the inclusive running value at its last row, so the totals
+    # come from the windowed rows (already partitioned by key and bucket), not a rescan
+    totals = with_local.groupBy(*part).agg(
+        *[F.max_by(F.col(f"_ev_i_{n}"), order_struct).alias(f"_ev_t_{n}") for n in aggs])
     earlier = Window.orderBy(_B) if not keyed else Window.partitionBy(_G).orderBy(_B)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
@@ -144,8 +150,9 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[st
                  for n, (op, _e) in aggs.items()])
 
     joined = with_local.join(prefix, on=part, how="left")
+    local = "_ev_i_" if inclusive else "_ev_l_"
     out = joined.withColumns({
-        n: _combine(op, F.col(f"_ev_p_{n}"), F.col(f"_ev_l_{n}")) for n, (op, _e) in aggs.items()})
-    drop = [_B, *([_G] if keyed else []),
-            *[f"_ev_l_{n}" for n in aggs], *[f"_ev_p_{n}" for n in aggs]]
+        n: _combine(op, F.col(f"_ev_p_{n}"), F.col(f"{local}{n}")) for n, (op, _e) in aggs.items()})
+    drop = [_B, *([_G] if keyed else []), *[f"_ev_i_{n}" for n in aggs],
+            *[f"_ev_l_{n}" for n in aggs if not inclusive], *[f"_ev_p_{n}" for n in aggs]]
     return out.drop(*drop)

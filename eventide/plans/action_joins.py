@@ -20,9 +20,8 @@ SECOND = 1000
 HOUR_US = 3_600_000_000
 
 
-def _side(spark, data_dir, event_id, columns=("guid", "ts_ms")) -> DataFrame:
-    df = tables.read(spark, data_dir, "app_events", ["record_id", "event_id", *columns])
-    return df.where(F.col("event_id") == event_id).dropDuplicates(["record_id"])
+def _side(spark, data_dir, event_id, columns=("guid", "ts_ms"), derived=None) -> DataFrame:
+    return tables.app_events(spark, data_dir, ["event_id", *columns], F.col("event_id") == event_id, derived)
 
 
 def _windowed_sides(spark, data_dir):
@@ -92,12 +91,11 @@ def regular_join_ttl(spark: SparkSession, data_dir: str, ttl_us: int = HOUR_US)
 
 def order_payment_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their payments by order id; unpaid orders keep null payment columns."""
-    cols = ("guid", "ts_ms", "properties")
-    oid = F.col("properties").getItem("orderId")
-    orders = _side(spark, data_dir, "submitOrder", cols).select(
-        oid.alias("order_id"), "guid", F.col("record_id").alias("order_record_id"), F.col("ts_ms").alias("order_ts_ms"))
-    pays = (_side(spark, data_dir, "payOrder", cols).where(oid.isNotNull())
-            .select(oid.alias("order_id"), F.col("record_id").alias("pay_record_id"), F.col("ts_ms").alias("pay_ts_ms")))
+    oid = {"order_id": F.col("properties").getItem("orderId")}
+    orders = _side(spark, data_dir, "submitOrder", ("guid", "ts_ms"), oid).select(
+        "order_id", "guid", F.col("record_id").alias("order_record_id"), F.col("ts_ms").alias("order_ts_ms"))
+    pays = (_side(spark, data_dir, "payOrder", ("ts_ms",), oid).where(F.col("order_id").isNotNull())
+            .select("order_id", F.col("record_id").alias("pay_record_id"), F.col("ts_ms").alias("pay_ts_ms")))
     return orders.join(pays, "order_id", "left").select(
         "order_id", "guid", "order_record_id", "order_ts_ms", "pay_record_id", "pay_ts_ms")
 
@@ -143,8 +141,7 @@ def cogroup_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions enriched with the stored profile of their guid; actions without one are dropped."""
-    acts = tables.read(spark, data_dir, "app_events", ["record_id", "guid", "event_id", "ts_ms"]) \
-        .dropDuplicates(["record_id"])
+    acts = tables.app_events(spark, data_dir, ["guid", "event_id", "ts_ms"])
     users = tables.read(spark, data_dir, "user_profiles", ["guid", "name", "gender", "city"])
     return lookup_join(acts, users, "guid").select("record_id", "guid", "event_id", "ts_ms", "name", "gender", "city")
 

@@ -27,25 +27,22 @@ def page() -> "F.Column":
     return F.col("properties").getItem("pageId")
 
 
-def _actions(spark, data_dir, columns, where=None) -> DataFrame:
-    df = tables.read(spark, data_dir, "app_events", ["record_id", *columns])
-    if where is not None:
-        df = df.where(where)
-    return df.dropDuplicates(["record_id"])
+def _actions(spark, data_dir, columns, where=None, derived=None) -> DataFrame:
+    return tables.app_events(spark, data_dir, columns, where, derived)
 
 
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page loads per page id (exact ``pageload`` spelling; copies count once)."""
-    loads = _actions(spark, data_dir, ["event_id", "properties"],
-                     (F.col("event_id") == "pageload") & page().isNotNull())
-    return loads.groupBy(page().alias("page_id")).agg(F.count(F.lit(1)).alias("views"))
+    loads = _actions(spark, data_dir, [], (F.col("event_id") == "pageload") & page().isNotNull(),
+                     {"page_id": page()})
+    return loads.groupBy("page_id").agg(F.count(F.lit(1)).alias("views"))
 
 
 def addcart_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add-to-cart count per page in 10-minute windows sliding every 5 minutes."""
-    carts = _actions(spark, data_dir, ["event_id", "ts_ms", "properties"],
-                     (F.col("event_id") == "addcart") & page().isNotNull())
-    windowed = hop(carts.select(page().alias("page_id"), "ts_ms"), "ts_ms", 10 * MINUTE, 5 * MINUTE)
+    carts = _actions(spark, data_dir, ["ts_ms"], (F.col("event_id") == "addcart") & page().isNotNull(),
+                     {"page_id": page()})
+    windowed = hop(carts, "ts_ms", 10 * MINUTE, 5 * MINUTE)
     return (windowed.groupBy("page_id", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("cnt"))
                     .select("page_id", *window_cols(), "cnt"))
 
@@ -84,10 +81,9 @@ def longest_actions_per_window(spark: SparkSession, data_dir: str, n: int = 2) -
 
 def top_event_types_by_mean(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Per page and sliding 30 s window, the ``n`` event ids with the highest mean time spent."""
-    acts = _actions(spark, data_dir, ["event_id", "ts_ms", "act_time_ms", "properties"],
-                    page().isNotNull() & F.col("act_time_ms").isNotNull())
-    windowed = hop(acts.select(page().alias("page_id"), "event_id", "ts_ms", "act_time_ms"),
-                   "ts_ms", 30 * SECOND, 10 * SECOND)
+    acts = _actions(spark, data_dir, ["event_id", "ts_ms", "act_time_ms"],
+                    page().isNotNull() & F.col("act_time_ms").isNotNull(), {"page_id": page()})
+    windowed = hop(acts, "ts_ms", 30 * SECOND, 10 * SECOND)
     per_type = (windowed.groupBy("page_id", "window_start_ms", "window_end_ms", "event_id")
                         .agg(F.avg("act_time_ms").alias("avg_act_time"), F.count(F.lit(1)).alias("cnt")))
     ranked = top_n(per_type, ["page_id", "window_start_ms"],

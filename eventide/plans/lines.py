@@ -156,7 +156,7 @@ def enrich_route_upsert(spark: SparkSession, data_dir: str, side_output: str | N
 
 def connect_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """App actions and act lines mapped to one shape, each with its own function, then merged."""
-    acts = tables.read(spark, data_dir, "app_events", ["record_id", "guid", "event_id"]).dropDuplicates(["record_id"])
+    acts = tables.app_events(spark, data_dir, ["guid", "event_id"])
     a = acts.select(F.lit("app").alias("origin"), F.col("record_id").alias("id"), "guid",
                     F.upper("event_id").alias("label"))
     lines = tables.text_lines(spark, data_dir, "act").select("line_id", "line")

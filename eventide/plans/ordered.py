@@ -25,11 +25,8 @@ def page() -> "F.Column":
     return F.col("properties").getItem("pageId")
 
 
-def _actions(spark, data_dir, columns, where=None) -> DataFrame:
-    df = tables.read(spark, data_dir, "app_events", ["record_id", *columns])
-    if where is not None:
-        df = df.where(where)
-    return df.dropDuplicates(["record_id"])
+def _actions(spark, data_dir, columns, where=None, derived=None) -> DataFrame:
+    return tables.app_events(spark, data_dir, columns, where, derived)
 
 
 def event_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +50,8 @@ def session_history_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_last_visit_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guid, page id -> event time of the last visit in arrival order (keyed map state)."""
-    acts = _actions(spark, data_dir, ["guid", "ts_ms", "properties"], page().isNotNull())
-    last = (acts.groupBy("guid", page().alias("page"))
+    acts = _actions(spark, data_dir, ["guid", "ts_ms"], page().isNotNull(), {"page": page()})
+    last = (acts.groupBy("guid", "page")
                 .agg(F.max_by("ts_ms", "record_id").alias("ts_ms")))
     return (last.groupBy("guid")
                 .agg(F.map_from_entries(F.collect_list(F.struct("page", "ts_ms"))).alias("pages"))

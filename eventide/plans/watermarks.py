@@ -20,7 +20,7 @@ SECOND = 1000
 
 
 def _arrivals(spark, data_dir, columns) -> DataFrame:
-    acts = tables.read(spark, data_dir, "app_events", ["record_id", "ts_ms", *columns]).dropDuplicates(["record_id"])
+    acts = tables.app_events(spark, data_dir, ["ts_ms", *columns])
     return with_arrival_max(acts, "ts_ms", "record_id", out="m")
 
 

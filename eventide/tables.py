@@ -2,8 +2,8 @@
 
 Every loader takes the folder holding ``<name>.parquet`` and projects only the
 columns a job asks for, so Parquet column pruning and filter pushdown reach the
-scan. Redelivered copies are removed with a keyed ``dropDuplicates`` on the
-delivery id, after projection, so the shuffle carries only the needed columns.
+scan. Redelivered copies (identical rows sharing a delivery id) are removed after
+projection with a hash ``distinct``, so the shuffle carries only the needed columns.
 """
 
 from __future__ import annotations
@@ -24,19 +24,36 @@ def read(spark: SparkSession, base_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def app_events(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None,
-               dedupe: bool = True) -> DataFrame:
-    """App actions; with ``dedupe`` one row per ``record_id`` (copies are identical)."""
-    cols = list(columns) if columns else None
-    if cols and dedupe and "record_id" not in cols:
-        cols = ["record_id", *cols]
-    df = read(spark, base_dir, "app_events", cols)
-    return df.dropDuplicates(["record_id"]) if dedupe else df
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` where rows equal in ``key`` are identical copies.
+
+    A hash ``distinct`` over the projected columns is the cheapest form; columns of
+    map type cannot be grouped, so then the rows are deduplicated on ``key``.
+    """
+    if any(f.dataType.typeName() == "map" for f in df.schema.fields):
+        return df.dropDuplicates([key])
+    return df.distinct()
+
+
+def app_events(spark: SparkSession, base_dir: str, columns: Sequence[str], where=None,
+               derived: dict | None = None) -> DataFrame:
+    """App actions with ``columns`` (plus record_id), one row per ``record_id``.
+
+    ``where`` is applied and ``derived`` columns (name -> expression, such as one
+    property of the map) are computed before copies are removed; copies are
+    identical, so this changes nothing but the cost.
+    """
+    cols = [c for c in columns if c != "record_id"]
+    df = read(spark, base_dir, "app_events")
+    if where is not None:
+        df = df.where(where)
+    df = df.select("record_id", *cols, *[e.alias(n) for n, e in (derived or {}).items()])
+    return without_copies(df, "record_id")
 
 
 def score_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score change log, one row per ``change_seq`` (redelivered copies removed)."""
-    return read(spark, base_dir, "score_changes").dropDuplicates(["change_seq"])
+    return without_copies(read(spark, base_dir, "score_changes"), "change_seq")
 
 
 def broker_records(spark: SparkSession, base_dir: str, topic: str | None = None,
