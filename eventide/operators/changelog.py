@@ -34,13 +34,13 @@ def snapshot(changes: DataFrame, keys: Sequence[str], seq: str, is_delete: Colum
 
 
 def count_change_rows(deltas: DataFrame, group: str, seq: str, delta: str = "delta",
-                      out: str = "cnt") -> DataFrame:
+                      out: str = "cnt", bounds_from: DataFrame | None = None) -> DataFrame:
     """Change rows of ``count(*) group by group`` given ``(seq, group, delta)`` rows.
 
     At most one delta per ``(seq, group)``. The running count per group is a
     ``prefix_scan`` over ``seq``, so a group with most of the rows stays parallel.
     """
-    run = prefix_scan(deltas, [seq], {"_new": ("sum", F.col(delta))}, keys=[group])
+    run = prefix_scan(deltas, [seq], {"_new": ("sum", F.col(delta))}, keys=[group], bounds_from=bounds_from)
     run = run.withColumn("_old", F.col("_new") - F.col(delta))
     rows = F.when(F.col("_old") == 0, F.array(F.struct(F.lit("+I").alias("kind"), F.col("_new").alias(out)))) \
         .when(F.col("_new") == 0, F.array(F.struct(F.lit("-D").alias("kind"), F.col("_old").alias(out)))) \

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from eventide.operators.prefix import prefix_scan
 
 
-def number_rows(df: DataFrame, order: str, keys: Sequence[str] = (), out: str = "row_no") -> DataFrame:
+def number_rows(df: DataFrame, order: str, keys: Sequence[str] = (), out: str = "row_no",
+                bounds_from: DataFrame | None = None) -> DataFrame:
     """Number rows 1, 2, ... per key in ``order`` (which must be unique per key)."""
-    return prefix_scan(df, [order], {out: ("count", F.lit(1))}, keys=keys)
+    return prefix_scan(df, [order], {out: ("count", F.lit(1))}, keys=keys, bounds_from=bounds_from)
 
 
 def tumbling_count_windows(numbered: DataFrame, size: int, keys: Sequence[str], aggs: Sequence[Column],

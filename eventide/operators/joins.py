@@ -51,7 +51,7 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
 
 def asof_latest(facts: DataFrame, versions: DataFrame, keys: Sequence[str], position: str,
                 payload: Sequence[str], fact_id: str, tie: Sequence[str] = (), versions_first: bool = True,
-                out: str = "version") -> DataFrame:
+                out: str = "version", bounds_from: DataFrame | None = None) -> DataFrame:
     """Attach to every fact the latest version of its key with position <= its own.
 
     ``position`` is integral; ``tie`` orders versions sharing a position (the
@@ -60,7 +60,8 @@ def asof_latest(facts: DataFrame, versions: DataFrame, keys: Sequence[str], posi
     result is ``facts`` plus a struct column ``out`` holding ``position``, ``tie``
     and ``payload`` of the chosen version, or null. A struct keeps a version whose
     payload is null from revealing an older one. ``fact_id`` must be unique among
-    facts; exact duplicate versions are harmless.
+    facts; exact duplicate versions are harmless. ``bounds_from`` may give a cheap
+    frame with the ``position`` column to take bucket bounds from.
     """
     fact_cols = facts.columns
     vkind = 0 if versions_first else 2
@@ -79,7 +80,9 @@ def asof_latest(facts: DataFrame, versions: DataFrame, keys: Sequence[str], posi
         *[c for c in fact_cols if c not in keys])
     both = v.unionByName(f.select(*v.columns))
     order = ["_ev_pos", "_ev_kind", *[f"_ev_tie{i}" for i in range(len(tie))], "_ev_rid"]
-    scanned = prefix_scan(both, order, {out: ("last", F.col("_ev_v"))}, keys=keys)
+    if bounds_from is not None:
+        bounds_from = bounds_from.select(F.col(position).alias("_ev_pos"))
+    scanned = prefix_scan(both, order, {out: ("last", F.col("_ev_v"))}, keys=keys, bounds_from=bounds_from)
     return scanned.where(F.col("_ev_kind") == 1).select(*fact_cols, out)
 
 

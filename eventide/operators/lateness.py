@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from eventide.operators.prefix import prefix_scan
 
 
-def with_arrival_max(df: DataFrame, ts_ms: str, arrival: str, out: str = "arrival_max_ms") -> DataFrame:
+def with_arrival_max(df: DataFrame, ts_ms: str, arrival: str, out: str = "arrival_max_ms",
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: max ``ts_ms`` over rows that arrived strictly before (null for the first)."""
-    return prefix_scan(df, [arrival], {out: ("max", F.col(ts_ms))}, inclusive=False)
+    return prefix_scan(df, [arrival], {out: ("max", F.col(ts_ms))}, inclusive=False, bounds_from=bounds_from)
 
 
 def classify_lateness(df: DataFrame, window_end_ms: str, arrival_max: str = "arrival_max_ms",

@@ -12,8 +12,8 @@ that holds a third of the rows.
 column and runs three small plans:
 
 1. a window per ``(key, bucket)`` for the running value inside the bucket,
-2. the bucket totals, read off the last row of each bucket (the window output is
-   already partitioned by key and bucket, so this needs no shuffle),
+2. one aggregate per ``(key, bucket)`` (partial aggregation runs map-side, so
+   its shuffle carries one small row per key, bucket and task),
 3. a window over the per-bucket totals of each key (at most ``buckets + 2``
    rows per key) for the exclusive prefix of earlier buckets,
 
@@ -115,15 +115,19 @@ def _combine(op: str, before: Column, local: Column) -> Column:
 
 def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[str, Column]],
                 keys: Sequence[str] = (), inclusive: bool = True,
-                buckets: int | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
+                buckets: int | None = None, bounds: tuple[int, int] | None = None,
+                bounds_from: DataFrame | None = None) -> DataFrame:
     """Add one column per entry of ``aggs``: the running aggregate per ``keys``.
 
     ``order`` must be a unique total order within a key; its first column must be
     integral and is used for bucketing. ``inclusive`` includes the current row.
-    ``bounds`` may pass a precomputed ``(low, width)`` to skip the quantile job.
+    ``bounds`` may pass a precomputed ``(low, width)`` to skip the quantile job;
+    ``bounds_from`` may name a cheaper frame holding the same order column (such as
+    the raw table before copies are removed) to take the quantiles from. Bounds
+    only balance the buckets; they never change the result.
     """
     buckets = buckets or default_buckets(df)
-    low, width = bounds or bucket_bounds(df, order[0], buckets)
+    low, width = bounds or bucket_bounds(bounds_from if bounds_from is not None else df, order[0], buckets)
     keyed = bool(keys)
     base = df.withColumn(_B, bucket_of(order[0], low, width, buckets))
     if keyed:
@@ -134,15 +138,14 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[st
     upto = spec.rowsBetween(Window.unboundedPreceding, 0)
     before = spec.rowsBetween(Window.unboundedPreceding, -1)
 
-    local_cols = {f"_ev_i_{n}": _local(op, e, order_struct).over(upto) for n, (op, e) in aggs.items()}
-    if not inclusive:
-        local_cols.update({f"_ev_l_{n}": _local(op, e, order_struct).over(before) for n, (op, e) in aggs.items()})
+    frame = upto if inclusive else before
+    local_cols = {f"_ev_l_{n}": _local(op, e, order_struct).over(frame) for n, (op, e) in aggs.items()}
     with_local = base.withColumns(local_cols)
 
-    # a bucket's total is the inclusive running value at its last row, so the totals
-    # come from the windowed rows (already partitioned by key and bucket), not a rescan
-    totals = with_local.groupBy(*part).agg(
-        *[F.max_by(F.col(f"_ev_i_{n}"), order_struct).alias(f"_ev_t_{n}") for n in aggs])
+    # bucket totals by a grouped aggregate of the input: it combines map-side, so only
+    # one small row per (key, bucket) and task is shuffled besides the window's input
+    totals = base.groupBy(*part).agg(
+        *[_local(op, e, order_struct).alias(f"_ev_t_{n}") for n, (op, e) in aggs.items()])
     earlier = Window.orderBy(_B) if not keyed else Window.partitionBy(_G).orderBy(_B)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
@@ -150,9 +153,7 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[st
                  for n, (op, _e) in aggs.items()])
 
     joined = with_local.join(prefix, on=part, how="left")
-    local = "_ev_i_" if inclusive else "_ev_l_"
     out = joined.withColumns({
-        n: _combine(op, F.col(f"_ev_p_{n}"), F.col(f"{local}{n}")) for n, (op, _e) in aggs.items()})
-    drop = [_B, *([_G] if keyed else []), *[f"_ev_i_{n}" for n in aggs],
-            *[f"_ev_l_{n}" for n in aggs if not inclusive], *[f"_ev_p_{n}" for n in aggs]]
+        n: _combine(op, F.col(f"_ev_p_{n}"), F.col(f"_ev_l_{n}")) for n, (op, _e) in aggs.items()})
+    drop = [_B, *([_G] if keyed else []), *[f"_ev_l_{n}" for n in aggs], *[f"_ev_p_{n}" for n in aggs]]
     return out.drop(*drop)

@@ -18,10 +18,10 @@ from eventide.operators.prefix import bucket_bounds, default_buckets, prefix_sca
 
 
 def assign_sessions(df: DataFrame, ts_ms: str, tie: str, gap_ms: int, keys: Sequence[str] = (),
-                    out: str = "session_start_ms") -> DataFrame:
+                    out: str = "session_start_ms", bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the first timestamp of the row's session."""
     buckets = default_buckets(df)
-    bounds = bucket_bounds(df, ts_ms, buckets)
+    bounds = bucket_bounds(bounds_from if bounds_from is not None else df, ts_ms, buckets)
     order = [ts_ms, tie]
     prev = prefix_scan(df, order, {"_prev_ts": ("max", F.col(ts_ms))}, keys=keys, inclusive=False,
                        buckets=buckets, bounds=bounds)

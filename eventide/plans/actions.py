@@ -115,7 +115,8 @@ def ingest_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def guid_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 30 * SECOND) -> DataFrame:
     """Per guid, sessions split where the gap between actions exceeds ``gap_ms``."""
     acts = _actions(spark, data_dir, ["guid", "ts_ms"])
-    sess = assign_sessions(acts, "ts_ms", "record_id", gap_ms, keys=["guid"])
+    sess = assign_sessions(acts, "ts_ms", "record_id", gap_ms, keys=["guid"],
+                           bounds_from=tables.read(spark, data_dir, "app_events", ["ts_ms"]))
     return (sess.groupBy("guid", "session_start_ms")
                 .agg(F.max("ts_ms").alias("_last"), F.count(F.lit(1)).alias("cnt"))
                 .select("guid", ms_ts(F.col("session_start_ms")).alias("session_start"),
@@ -125,7 +126,8 @@ def guid_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 30 * SECOND)
 def global_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 30 * SECOND) -> DataFrame:
     """Sessions over all actions regardless of guid, split where the gap exceeds ``gap_ms``."""
     acts = _actions(spark, data_dir, ["guid", "ts_ms"])
-    sess = assign_sessions(acts, "ts_ms", "record_id", gap_ms)
+    sess = assign_sessions(acts, "ts_ms", "record_id", gap_ms,
+                           bounds_from=tables.read(spark, data_dir, "app_events", ["ts_ms"]))
     return (sess.groupBy("session_start_ms")
                 .agg(F.max("ts_ms").alias("_last"), F.count(F.lit(1)).alias("cnt"),
                      F.count_distinct("guid").alias("users"))

@@ -24,7 +24,7 @@ def fx_order_temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
                 .withColumnRenamed("update_time", "t"))
     facts = orders.withColumn("t", F.col("order_time"))
     joined = asof_latest(facts, versions, ["currency"], "t", ["rate"], fact_id="order_id", tie=["rate"],
-                         versions_first=True, out="v")
+                         versions_first=True, out="v", bounds_from=orders.select(F.col("order_time").alias("t")))
     return joined.select("order_id", "currency", "price", ms_ts(F.col("order_time")).alias("order_time"),
                          F.col("v.rate").alias("rate"), ms_ts(F.col("v.t")).alias("rate_time"),
                          (F.col("price") * F.col("v.rate")).alias("converted"))

@@ -110,7 +110,8 @@ def _enriched_actions(spark, data_dir) -> DataFrame:
     facts = action_lines(spark, data_dir).where("_valid").drop("_valid", "line")
     dims = user_lines(spark, data_dir).select("id", "line_id", "gender", "city")
     return asof_latest(facts, dims, ["id"], "line_id", ["gender", "city"], fact_id="line_id",
-                       versions_first=False, out="dim")
+                       versions_first=False, out="dim",
+                       bounds_from=tables.read(spark, data_dir, "text_lines", ["line_id"]))
 
 
 def broadcast_enrich_actions(spark: SparkSession, data_dir: str) -> DataFrame:

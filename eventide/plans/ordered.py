@@ -29,10 +29,16 @@ def _actions(spark, data_dir, columns, where=None, derived=None) -> DataFrame:
     return tables.app_events(spark, data_dir, columns, where, derived)
 
 
+def _raw(spark, data_dir, column="record_id") -> DataFrame:
+    """The raw order column, a cheap source for bucket bounds."""
+    return tables.read(spark, data_dir, "app_events", [column])
+
+
 def event_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per event id (a keyed value-state counter), after each action."""
     acts = _actions(spark, data_dir, ["event_id"])
-    counted = prefix_scan(acts, ["record_id"], {"cnt": ("count", F.lit(1))}, keys=["event_id"])
+    counted = prefix_scan(acts, ["record_id"], {"cnt": ("count", F.lit(1))}, keys=["event_id"],
+                          bounds_from=_raw(spark, data_dir))
     return counted.select("record_id", "event_id", "cnt")
 
 
@@ -62,7 +68,8 @@ def running_sum_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guid, running sum and mean of time spent (reducing and aggregating state)."""
     acts = _actions(spark, data_dir, ["guid", "act_time_ms"])
     run = prefix_scan(acts, ["record_id"], {"run_sum": ("sum", F.col("act_time_ms")),
-                                            "_n": ("count", F.col("act_time_ms"))}, keys=["guid"])
+                                            "_n": ("count", F.col("act_time_ms"))}, keys=["guid"],
+                      bounds_from=_raw(spark, data_dir))
     return run.select("record_id", "guid", "run_sum",
                       F.when(F.col("_n") > 0, F.col("run_sum") / F.col("_n")).alias("run_mean"))
 
@@ -100,7 +107,7 @@ def recoverable_prev_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per guid, ``previous event id + ':' + upper(current event id)`` in arrival order."""
     acts = _actions(spark, data_dir, ["guid", "event_id"])
     prev = prefix_scan(acts, ["record_id"], {"_prev": ("last", F.col("event_id"))}, keys=["guid"],
-                       inclusive=False)
+                       inclusive=False, bounds_from=_raw(spark, data_dir))
     return prev.select("record_id", "guid",
                        F.concat(F.coalesce("_prev", F.lit("")), F.lit(":"), F.upper("event_id")).alias("value"))
 
@@ -116,7 +123,8 @@ def running_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = acts.groupBy("guid").agg(F.min("record_id").alias("record_id"))
     marks = firsts.select("record_id", "guid", F.lit(1).alias("_first"), F.lit(0).alias("_kind"))
     rows = acts.select("record_id", "guid", F.lit(0).alias("_first"), F.lit(1).alias("_kind"))
-    scanned = prefix_scan(marks.unionByName(rows), ["record_id", "_kind"], {"uv": ("sum", F.col("_first"))})
+    scanned = prefix_scan(marks.unionByName(rows), ["record_id", "_kind"], {"uv": ("sum", F.col("_first"))},
+                          bounds_from=_raw(spark, data_dir))
     return scanned.where(F.col("_kind") == 1).select("record_id", "guid", F.col("uv").cast("long").alias("uv"))
 
 
@@ -126,7 +134,8 @@ def _sum_act(c="act_time_ms"):
 
 def count_window_tumble(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Per guid, one window per ``size`` actions in arrival order; incomplete windows do not fire."""
-    acts = number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id", keys=["guid"])
+    acts = number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id", keys=["guid"],
+                       bounds_from=_raw(spark, data_dir))
     return tumbling_count_windows(
         acts, size, ["guid"],
         [F.min("record_id").alias("first_record_id"), F.max("record_id").alias("last_record_id"), _sum_act()])
@@ -134,7 +143,8 @@ def count_window_tumble(spark: SparkSession, data_dir: str, size: int = 10) -> D
 
 def count_window_slide(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Per guid, every ``slide`` actions, aggregate the last ``size`` actions."""
-    acts = number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id", keys=["guid"])
+    acts = number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id", keys=["guid"],
+                       bounds_from=_raw(spark, data_dir))
     return sliding_count_windows(
         acts, size, slide, ["guid"],
         [F.min("record_id").alias("first_record_id"), F.max("record_id").alias("last_record_id"),
@@ -143,7 +153,8 @@ def count_window_slide(spark: SparkSession, data_dir: str, size: int = 10, slide
 
 def count_window_global(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Count windows over all actions without a key: tumbling and sliding."""
-    acts = number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id")
+    acts = number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id",
+                       bounds_from=_raw(spark, data_dir))
     aggs = [F.min("record_id").alias("first_record_id"), F.max("record_id").alias("last_record_id"),
             F.count(F.lit(1)).alias("cnt"), _sum_act(), F.count_distinct("guid").alias("users")]
     tumbling = (tumbling_count_windows(acts, size, [], aggs)
@@ -166,7 +177,8 @@ def unpaid_order_reminders(spark: SparkSession, data_dir: str, delay_ms: int = 3
                     F.col("event_id").isin("submitOrder", "payOrder"))
     is_order = F.col("event_id") == "submitOrder"
     latest = prefix_scan(rows, ["ts_ms", "record_id"],
-                         {"_order": ("last", F.when(is_order, F.struct("ts_ms", "record_id")))}, keys=["guid"])
+                         {"_order": ("last", F.when(is_order, F.struct("ts_ms", "record_id")))}, keys=["guid"],
+                         bounds_from=_raw(spark, data_dir, "ts_ms"))
     cancelled = (latest.where((F.col("event_id") == "payOrder") & F.col("_order").isNotNull()
                               & (F.col("_order.ts_ms") + delay_ms > F.col("ts_ms")))
                        .select(F.col("_order.record_id").alias("record_id")).distinct())

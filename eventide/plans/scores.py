@@ -64,8 +64,10 @@ def gender_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     -1 for the old gender and a +1 for the new one.
     """
     changes = tables.score_changes(spark, data_dir).select("change_seq", "id", "op", "gender")
+    raw = tables.read(spark, data_dir, "score_changes", ["change_seq"])
     prev = prefix_scan(changes.withColumn("_s", F.struct((F.col("op") != "d").alias("live"), "gender")),
-                       ["change_seq"], {"_prev": ("last", F.col("_s"))}, keys=["id"], inclusive=False)
+                       ["change_seq"], {"_prev": ("last", F.col("_s"))}, keys=["id"], inclusive=False,
+                       bounds_from=raw)
     was = F.coalesce(F.col("_prev.live"), F.lit(False))
     now = F.col("op") != "d"
     same = was & now & F.col("_prev.gender").eqNullSafe(F.col("gender"))
@@ -74,7 +76,7 @@ def gender_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     deltas = (prev.select("change_seq", F.explode(F.array(minus, plus)).alias("d"))
                   .where(F.col("d").isNotNull())
                   .select("change_seq", "d.gender", F.col("d.delta").cast("long").alias("delta")))
-    return count_change_rows(deltas, "gender", "change_seq")
+    return count_change_rows(deltas, "gender", "change_seq", bounds_from=raw)
 
 
 _TABLE_SQL = """

@@ -21,7 +21,8 @@ SECOND = 1000
 
 def _arrivals(spark, data_dir, columns) -> DataFrame:
     acts = tables.app_events(spark, data_dir, ["ts_ms", *columns])
-    return with_arrival_max(acts, "ts_ms", "record_id", out="m")
+    raw = tables.read(spark, data_dir, "app_events", ["record_id"])
+    return with_arrival_max(acts, "ts_ms", "record_id", out="m", bounds_from=raw)
 
 
 def row_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
