@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import StringType
 
 
@@ -25,9 +25,49 @@ def upper_text(s: pd.Series) -> pd.Series:
     return s.map(lambda v: v.upper() if isinstance(v, str) else None)
 
 
+@udtf(returnType="pos: int, part: string, length: int", useArrow=True)
+class SplitParts:
+    """Table function: one row ``(pos, part, length)`` per field of a separated string.
+
+    Trailing empty fields are dropped; leading and inner empty fields are kept.
+    """
+
+    def eval(self, text: str | None, sep: str = ","):
+        if text is None:
+            return
+        parts = text.split(sep)
+        while parts and parts[-1] == "":
+            parts.pop()
+        for i, p in enumerate(parts, 1):
+            yield i, p, len(p)
+
+
 def register_udfs(spark: SparkSession) -> None:
-    """Register the library's functions for use from SQL."""
+    """Register the library's functions for use from SQL (``upper_text``, ``split_parts``)."""
     spark.udf.register("upper_text", upper_text)
+    spark.udtf.register("split_parts", SplitParts)
+
+
+def process_rows(df: DataFrame, fn, schema: str, setup=None, teardown=None) -> DataFrame:
+    """Zero or more output rows per input batch through ``fn(batch, context)``.
+
+    ``setup()`` runs once per task before the first batch and its result is passed as
+    ``context``; ``teardown(context)`` runs once per task at the end, also after an
+    error. Batches are Arrow-backed pandas frames of one partition.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ctx = setup() if setup else None
+        try:
+            for b in batches:
+                out = fn(b, ctx)
+                if out is not None and len(out):
+                    yield out
+        finally:
+            if teardown:
+                teardown(ctx)
+
+    return df.mapInPandas(run, schema=schema)
 
 
 @dataclass(frozen=True)

@@ -47,3 +47,35 @@ def count_change_rows(deltas: DataFrame, group: str, seq: str, delta: str = "del
         .otherwise(F.array(F.struct(F.lit("-U").alias("kind"), F.col("_old").alias(out)),
                            F.struct(F.lit("+U").alias("kind"), F.col("_new").alias(out))))
     return run.select(seq, group, F.inline(rows))
+
+
+def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], kind: str = "kind") -> DataFrame:
+    """Change rows that turn table ``old`` into table ``new`` (both keyed by ``keys``).
+
+    A full outer join on the keys with a null-safe comparison of the other columns:
+    ``+I`` for new keys, ``-D`` for removed ones, ``-U`` (old image) and ``+U`` (new
+    image) for changed ones; unchanged keys emit nothing.
+    """
+    values = [c for c in new.columns if c not in keys]
+    o = old.select(*keys, F.struct(*values).alias("_o"))
+    n = new.select(*keys, F.struct(*values).alias("_n"))
+    joined = o.join(n, [o[k].eqNullSafe(n[k]) for k in keys], "full").select(
+        *[F.coalesce(o[k], n[k]).alias(k) for k in keys], "_o", "_n")
+    same = F.col("_o").eqNullSafe(F.col("_n"))
+    rows = (F.when(F.col("_o").isNull(), F.array(F.struct(F.lit("+I").alias(kind), F.col("_n").alias("v"))))
+             .when(F.col("_n").isNull(), F.array(F.struct(F.lit("-D").alias(kind), F.col("_o").alias("v"))))
+             .when(~same, F.array(F.struct(F.lit("-U").alias(kind), F.col("_o").alias("v")),
+                                  F.struct(F.lit("+U").alias(kind), F.col("_n").alias("v")))))
+    return joined.select(*keys, F.explode(rows).alias("_c")).select(*keys, f"_c.{kind}", "_c.v.*")
+
+
+def upsert_log(table_changes: DataFrame, keys: Sequence[str], kind: str = "kind") -> DataFrame:
+    """Keyed log records for change rows: JSON key, JSON value, or a null value for a delete.
+
+    ``-U`` rows are dropped: in an upsert log the following ``+U`` replaces the key.
+    """
+    values = [c for c in table_changes.columns if c not in keys and c != kind]
+    return (table_changes.where(F.col(kind) != "-U")
+            .select(F.to_json(F.struct(*keys)).alias("key"),
+                    F.when(F.col(kind) == "-D", F.lit(None).cast("string"))
+                     .otherwise(F.to_json(F.struct(*values))).alias("value")))

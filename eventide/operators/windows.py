@@ -12,8 +12,9 @@ code generation and carry no struct columns into shuffles:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,3 +72,14 @@ def cumulate_sum(df: DataFrame, ts_ms: str, value: str, step_ms: int, period_ms:
         ms_ts(F.col("_p")).alias("window_start"),
         ms_ts(F.col("_p") + F.col("_k") * F.lit(step_ms)).alias("window_end"),
         F.sum("_s").over(running).alias(out))
+
+
+def apply_per_window(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
+                     fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Call ``fn`` once per key and tumbling window with all the window's rows.
+
+    The rows arrive with ``window_start_ms`` and ``window_end_ms`` columns. A group
+    is one window of one key, so its size is bounded by the window, never the key.
+    Prefer built-in aggregates; this is for functions they cannot express.
+    """
+    return tumble(df, ts_ms, size_ms).groupBy(*keys, "window_start_ms").applyInPandas(fn, schema=schema)

@@ -47,6 +47,20 @@ def gender_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("_first.guid").alias("first_guid"), F.col("_first.name").alias("first_name"))
 
 
+def gender_running_argmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gender in guid order, the user holding the most friends so far; the earlier user wins a tie.
+
+    A running maximum over ``(friend count, -guid)`` carries the whole row of the
+    extreme, so the first user to reach a count keeps it.
+    """
+    users = _profiles(spark, data_dir, ["guid", "gender", "name", "friends"]).withColumn("_fc", friend_count())
+    best = F.struct(F.col("_fc").alias("friend_count"), (-F.col("guid")).alias("_neg"), F.col("guid").alias("guid"),
+                    F.col("name").alias("name"))
+    run = prefix_scan(users, ["guid"], {"_best": ("max", best)}, keys=["gender"])
+    return run.select("guid", "gender", F.col("_best.guid").alias("best_guid"), F.col("_best.name").alias("best_name"),
+                      F.col("_best.friend_count").alias("best_friend_count"))
+
+
 def gender_argmax_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gender, the user with the most friends; the greatest guid wins a tie."""
     users = _profiles(spark, data_dir, ["guid", "gender", "name", "city", "friends"]).withColumn("_fc", friend_count())
@@ -118,6 +132,12 @@ SELECT gender, guid, name, city, fc::INTEGER AS friend_count FROM ({_PROFILES_FC
 QUALIFY row_number() OVER (PARTITION BY gender ORDER BY fc DESC, guid DESC) = 1
 """
 
+GENDER_RUNNING_ARGMAX_SQL = f"""
+SELECT guid, gender, b.guid AS best_guid, b.name AS best_name, b.fc::INTEGER AS best_friend_count FROM (
+  SELECT guid, gender, max({{'fc': fc, 'neg': -guid, 'guid': guid, 'name': name}})
+         OVER (PARTITION BY gender ORDER BY guid) AS b FROM ({_PROFILES_FC_SQL}))
+"""
+
 GENDER_MEAN_AGE_SQL = "SELECT gender, count(*) AS users, avg(age) AS avg_age FROM user_profiles GROUP BY gender"
 
 PROFILE_TAGS_UNNEST_SQL = """
