@@ -96,8 +96,13 @@ def order_payment_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "guid", F.col("record_id").alias("order_record_id"), F.col("ts_ms").alias("order_ts_ms"))
     pays = (_side(spark, data_dir, "payOrder", ("ts_ms",), oid).where(F.col("order_id").isNotNull())
             .select("order_id", F.col("record_id").alias("pay_record_id"), F.col("ts_ms").alias("pay_ts_ms")))
-    return orders.join(pays, "order_id", "left").select(
-        "order_id", "guid", "order_record_id", "order_ts_ms", "pay_record_id", "pay_ts_ms")
+    # orders without an id match nothing; they bypass the join instead of all hashing
+    # to one shuffle partition
+    matched = orders.where(F.col("order_id").isNotNull()).join(pays, "order_id", "left")
+    unmatched = orders.where(F.col("order_id").isNull()).select(
+        "*", F.lit(None).cast("long").alias("pay_record_id"), F.lit(None).cast("long").alias("pay_ts_ms"))
+    cols = ["order_id", "guid", "order_record_id", "order_ts_ms", "pay_record_id", "pay_ts_ms"]
+    return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
 def cogroup_window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
