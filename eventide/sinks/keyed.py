@@ -26,6 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
+    jvm, path, fs = _fs(spark, folder)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
 def _versions(spark: SparkSession, table: str) -> list[int]:
     jvm, path, fs = _fs(spark, table)
     if not fs.exists(path):
@@ -51,18 +57,22 @@ def read_keyed(spark: SparkSession, table: str, deleted: str | None = None,
 
 
 def upsert_keyed(spark: SparkSession, batch: DataFrame, table: str, keys: Sequence[str],
-                 order: str | None = None, deleted: str | None = None, retries: int = 3) -> DataFrame:
+                 order: str | None = None, deleted: str | None = None, retries: int = 3,
+                 replace_all: bool = False) -> DataFrame:
     """Merge ``batch`` into the keyed ``table``; return the live contents afterwards.
 
     Without ``order`` every key in the batch replaces the stored row (keys must be
     unique in the batch). With ``order`` the greatest order per key wins across
     stored and new rows. Rows whose ``deleted`` column is true delete their key.
     The write is retried up to ``retries`` times; a failed attempt leaves no
-    ``_SUCCESS`` marker, so readers never see it.
+    ``_SUCCESS`` marker, so readers never see it. With ``replace_all`` the batch is
+    the complete new contents.
     """
-    current = read_keyed(spark, table, deleted, live_only=False)
+    current = None if replace_all else read_keyed(spark, table, deleted, live_only=False)
     cols = batch.columns
-    if order is not None:
+    if replace_all:
+        merged = batch
+    elif order is not None:
         pool = batch if current is None else current.select(*cols).unionByName(batch)
         merged = pool.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r")).select("_r.*")
     elif current is None:
