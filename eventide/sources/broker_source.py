@@ -1,0 +1,175 @@
+"""A user-defined source: broker records stored as files, read like a topic.
+
+Records laid out as ``<path>/topic=<t>/partition=<p>/*.parquet`` (what
+``df.write.partitionBy("topic", "partition").parquet(path)`` produces from records
+in the Kafka source's row shape) are read with the Kafka source's options:
+``subscribe`` (comma-separated topics), ``startingOffsets`` and ``endingOffsets``
+(``earliest`` / ``latest`` or JSON ``{"topic": {"partition": offset}}``; the end is
+exclusive). Each topic partition is one Spark input partition, read by a task with
+Arrow; the driver only lists folders and reads Parquet footers. As a stream, every
+micro-batch covers the offsets between the last committed ones and the newest.
+
+The folder is listed through the local file system, so it must be a shared
+mount visible to the driver and every executor.
+
+Register with ``spark.dataSource.register(BrokerFilesSource)`` and read with
+``spark.read.format("broker_files").option("subscribe", "app-log").load(path)``.
+"""
+
+from __future__ import annotations
+
+import glob
+import json
+import os
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+
+SCHEMA = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+          "timestamp_type int, headers array<struct<key:string, value:binary>>")
+COLUMNS = ["key", "value", "offset", "timestamp", "timestamp_type", "headers"]
+
+
+class TopicPartitionRange(InputPartition):
+    """Offsets ``[start, end)`` of one topic partition (None: unbounded)."""
+
+    def __init__(self, topic: str, partition: int, folder: str, start: int | None, end: int | None):
+        super().__init__((topic, partition))
+        self.topic, self.partition, self.folder, self.start, self.end = topic, partition, folder, start, end
+
+
+def _topic_partitions(path: str, topics: set[str] | None) -> list[tuple[str, int, str]]:
+    out = []
+    for tdir in sorted(glob.glob(os.path.join(path, "topic=*"))):
+        topic = os.path.basename(tdir)[len("topic="):]
+        if topics and topic not in topics:
+            continue
+        for pdir in sorted(glob.glob(os.path.join(tdir, "partition=*"))):
+            out.append((topic, int(os.path.basename(pdir)[len("partition="):]), pdir))
+    return out
+
+
+def _offset_range(folder: str) -> tuple[int, int] | None:
+    """Smallest offset and one past the largest, from Parquet footers only."""
+    import pyarrow.parquet as pq
+
+    lo, hi = None, None
+    for f in glob.glob(os.path.join(folder, "*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        idx = meta.schema.names.index("offset")
+        for g in range(meta.num_row_groups):
+            st = meta.row_group(g).column(idx).statistics
+            if st is None or not st.has_min_max:
+                continue
+            lo = st.min if lo is None else min(lo, st.min)
+            hi = st.max + 1 if hi is None else max(hi, st.max + 1)
+    return None if lo is None else (lo, hi)
+
+
+def _bound(spec: str | None, topic: str, partition: int) -> int | None:
+    if spec in (None, "earliest", "latest"):
+        return None
+    per = json.loads(spec).get(topic, {})
+    v = per.get(str(partition))
+    return None if v is None or v < 0 else int(v)
+
+
+def _read_range(part: TopicPartitionRange) -> Iterator:
+    import pyarrow as pa
+    import pyarrow.dataset as ds
+
+    files = sorted(glob.glob(os.path.join(part.folder, "*.parquet")))
+    if not files:
+        return
+    cond = None
+    if part.start is not None:
+        cond = ds.field("offset") >= part.start
+    if part.end is not None:
+        c = ds.field("offset") < part.end
+        cond = c if cond is None else cond & c
+    dataset = ds.dataset(files, format="parquet")
+    micros = pa.timestamp("us", tz="UTC")
+    for b in dataset.to_batches(columns=COLUMNS, filter=cond):
+        n = b.num_rows
+        if not n:
+            continue
+        ts = b.column("timestamp")
+        if ts.type != micros:
+            # files may store nanosecond or zone-less instants; Spark reads UTC microseconds
+            ts = ts.cast(pa.timestamp(ts.type.unit, tz="UTC")).cast(micros) if ts.type.tz is None else ts.cast(micros)
+        yield pa.RecordBatch.from_arrays(
+            [b.column("key"), b.column("value"), pa.array([part.topic] * n, pa.string()),
+             pa.array([part.partition] * n, pa.int32()), b.column("offset"), ts,
+             b.column("timestamp_type"), b.column("headers")],
+            names=["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type", "headers"])
+
+
+class BrokerFilesReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.path = options["path"]
+        topics = options.get("subscribe")
+        self.topics = set(topics.split(",")) if topics else None
+        self.starting = options.get("startingOffsets", "earliest")
+        self.ending = options.get("endingOffsets", "latest")
+
+    def partitions(self):
+        return [TopicPartitionRange(t, p, d, _bound(self.starting, t, p), _bound(self.ending, t, p))
+                for t, p, d in _topic_partitions(self.path, self.topics)]
+
+    def read(self, partition: TopicPartitionRange):
+        yield from _read_range(partition)
+
+
+class BrokerFilesStreamReader(DataSourceStreamReader):
+    """Offsets are ``{"topic/partition": next offset}``; a batch reads up to the newest record."""
+
+    def __init__(self, options: dict):
+        self.batch = BrokerFilesReader(options)
+
+    def _current(self, newest: bool) -> dict:
+        out = {}
+        for t, p, d in _topic_partitions(self.batch.path, self.batch.topics):
+            r = _offset_range(d)
+            if r is not None:
+                start = _bound(self.batch.starting, t, p)
+                out[f"{t}/{p}"] = r[1] if newest else (start if start is not None else r[0])
+        return out
+
+    def initialOffset(self) -> dict:
+        return self._current(newest=False)
+
+    def latestOffset(self) -> dict:
+        return self._current(newest=True)
+
+    def partitions(self, start: dict, end: dict):
+        folders = {f"{t}/{p}": (t, p, d) for t, p, d in _topic_partitions(self.batch.path, self.batch.topics)}
+        out = []
+        for k, hi in end.items():
+            lo = start.get(k)
+            if k in folders and (lo is None or lo < hi):
+                t, p, d = folders[k]
+                out.append(TopicPartitionRange(t, p, d, lo, hi))
+        return out
+
+    def read(self, partition: TopicPartitionRange):
+        yield from _read_range(partition)
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class BrokerFilesSource(DataSource):
+    """Broker records in files, read per topic partition with offset ranges (batch and stream)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "broker_files"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema):
+        return BrokerFilesReader(self.options)
+
+    def streamReader(self, schema):
+        return BrokerFilesStreamReader(self.options)

@@ -1,0 +1,48 @@
+"""The user-defined broker-record source: batch offset ranges and a stream over all records."""
+
+import json
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from helpers import assert_same_rows, sf_dir, spark_rows
+
+COLS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+
+
+@pytest.fixture()
+def topic_dir(spark, scratch):
+    from eventide.sources.broker_source import BrokerFilesSource
+
+    spark.dataSource.register(BrokerFilesSource)
+    path = os.path.join(scratch, "topics")
+    spark.read.parquet(os.path.join(sf_dir("sf0.001"), "broker_records.parquet")) \
+        .write.partitionBy("topic", "partition").parquet(path)
+    return path
+
+
+def test_batch_range_equals_replay_job(spark, topic_dir):
+    from eventide.plans.messages import topic_replay_range
+
+    d = sf_dir("sf0.001")
+    recs = spark.read.parquet(os.path.join(d, "broker_records.parquet")).where("topic = 'app-log'")
+    first = {r["partition"]: r["m"] for r in recs.groupBy("partition").agg(F.min("offset").alias("m")).collect()}
+    starts = {str(p): first[p] + 100 for p in (0, 1)}
+    ends = {str(p): first[p] + 1100 for p in (0, 1)}
+    got = (spark.read.format("broker_files").option("subscribe", "app-log")
+           .option("startingOffsets", json.dumps({"app-log": starts}))
+           .option("endingOffsets", json.dumps({"app-log": ends})).load(topic_dir)
+           .where(F.col("partition").isin(0, 1)))
+    assert_same_rows(spark_rows(got, COLS), spark_rows(topic_replay_range(spark, d), COLS))
+
+
+def test_stream_reads_every_record_once(spark, topic_dir, scratch):
+    stream = spark.readStream.format("broker_files").option("subscribe", "keyed-actions,person-upsert").load(topic_dir)
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "ckpt"))
+         .trigger(availableNow=True).start(os.path.join(scratch, "out")))
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(scratch, "out"))
+    want = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "broker_records.parquet")).where(
+        "topic IN ('keyed-actions', 'person-upsert')")
+    assert_same_rows(spark_rows(got, COLS), spark_rows(want, COLS))
