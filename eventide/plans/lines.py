@@ -143,7 +143,7 @@ def enrich_route_upsert(spark: SparkSession, data_dir: str, side_output: str | N
     side_output = side_output or work_dir(spark, "enrich_route_upsert_misses")
     (copies.where(F.col("dim").isNull())
            .select("line_id", "copy_no", "id", "event_id", "number", hour_bucket(F.col("received_at")).alias("bucket"))
-           .write.mode("append").partitionBy("bucket").parquet(side_output))
+           .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(side_output))
     matched = copies.where(F.col("dim").isNotNull()).select(
         "line_id", "copy_no", "id", "event_id", "number", F.col("dim.gender").alias("gender"),
         F.col("dim.city").alias("city"))

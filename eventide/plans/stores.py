@@ -92,7 +92,7 @@ def topic_event_publish(spark: SparkSession, data_dir: str, topic_dir: str | Non
     records = acts.select(key.cast("binary").alias("key"), action_json().cast("binary").alias("value"),
                           topic_partition(key, partitions).alias("partition"))
     topic_dir = topic_dir or work_dir(spark, "topic_event_publish")
-    records.write.mode("append").partitionBy("partition").parquet(topic_dir)
+    records.hint("rebalance", "partition").write.mode("append").partitionBy("partition").parquet(topic_dir)
     back = spark.read.schema("key binary, value binary, partition int").parquet(topic_dir)
     return back.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("_v"), "partition") \
         .select("key", *_parsed_action("_v"), "partition")

@@ -47,26 +47,39 @@ def read_csv_export(spark: SparkSession, target: str, schema: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, target: str, partition_by: Sequence[str], fmt: str = "json",
                       mode: str = "append", max_records_per_file: int | None = None) -> None:
-    w = df.write.mode(mode).partitionBy(*partition_by)
+    """Write ``df`` into one folder per value of ``partition_by``.
+
+    A rebalance on the partition columns gathers each folder's rows into few tasks
+    (few files per folder); adaptive execution splits a folder holding a large share
+    of the rows over several tasks instead of one.
+    """
+    w = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     w.format(fmt).save(target)
 
 
-def mark_partitions_done(spark: SparkSession, target: str, partitions: DataFrame, marker: str = "_SUCCESS") -> int:
+def mark_partitions_done(spark: SparkSession, target: str, partitions: DataFrame, marker: str = "_SUCCESS",
+                         threads: int = 16) -> int:
     """Write an empty ``marker`` file into each partition folder listed in ``partitions``.
 
     ``partitions`` holds the distinct partition values (a small table: one row per
-    folder). Returns the number of markers written.
+    folder, bounded by the partitioning, not the data). The markers are independent
+    metadata writes, issued from a few driver threads. Returns the number written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     cols = partitions.columns
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    n = 0
-    for row in partitions.distinct().toLocalIterator():
-        rel = "/".join(f"{c}={row[c]}" for c in cols)
-        path = jvm.org.apache.hadoop.fs.Path(f"{target}/{rel}/{marker}")
-        fs = path.getFileSystem(conf)
-        fs.create(path, True).close()
-        n += 1
-    return n
+    rels = ["/".join(f"{c}={row[c]}" for c in cols) for row in partitions.distinct().toLocalIterator()]
+    if not rels:
+        return 0
+    fs = jvm.org.apache.hadoop.fs.Path(target).getFileSystem(conf)
+
+    def touch(rel: str) -> None:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{rel}/{marker}"), True).close()
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(touch, rels))
+    return len(rels)
