@@ -51,13 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, sink output and stream checkpoints."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        # set on the context (a static setting cannot change once the session runs)
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 

@@ -15,10 +15,8 @@ def spark():
     s = get_session("local[4]", app_name="eventide-tests", shuffle_partitions=8,
                     extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="eventide-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-test-ckpt-"))
     yield s
     s.stop()
 
