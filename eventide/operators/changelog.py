@@ -33,20 +33,43 @@ def snapshot(changes: DataFrame, keys: Sequence[str], seq: str, is_delete: Colum
     return latest.where(~F.col("latest._del")).select("latest.*").drop("_del")
 
 
-def count_change_rows(deltas: DataFrame, group: str, seq: str, delta: str = "delta",
+def count_change_rows(deltas: DataFrame, group: str, seq: str | Sequence[str], delta: str = "delta",
                       out: str = "cnt", bounds_from: DataFrame | None = None) -> DataFrame:
     """Change rows of ``count(*) group by group`` given ``(seq, group, delta)`` rows.
 
-    At most one delta per ``(seq, group)``. The running count per group is a
-    ``prefix_scan`` over ``seq``, so a group with most of the rows stays parallel.
+    ``seq`` is one column or several (a total order, first column integral); at most
+    one delta per ``(seq, group)``. The running count per group is a ``prefix_scan``
+    over ``seq``, so a group with most of the rows stays parallel.
     """
-    run = prefix_scan(deltas, [seq], {"_new": ("sum", F.col(delta))}, keys=[group], bounds_from=bounds_from)
+    order = [seq] if isinstance(seq, str) else list(seq)
+    run = prefix_scan(deltas, order, {"_new": ("sum", F.col(delta))}, keys=[group], bounds_from=bounds_from)
     run = run.withColumn("_old", F.col("_new") - F.col(delta))
     rows = F.when(F.col("_old") == 0, F.array(F.struct(F.lit("+I").alias("kind"), F.col("_new").alias(out)))) \
         .when(F.col("_new") == 0, F.array(F.struct(F.lit("-D").alias("kind"), F.col("_old").alias(out)))) \
         .otherwise(F.array(F.struct(F.lit("-U").alias("kind"), F.col("_old").alias(out)),
                            F.struct(F.lit("+U").alias("kind"), F.col("_new").alias(out))))
-    return run.select(seq, group, F.inline(rows))
+    return run.select(*order, group, F.inline(rows))
+
+
+def state_deltas(changes: DataFrame, key: str, order: Sequence[str], group: str, live: Column,
+                 bounds_from: DataFrame | None = None) -> DataFrame:
+    """Per change, the count deltas it causes per group: ``(order..., group, delta)``.
+
+    Each change is compared with the previous state of its key (found with a running
+    ``last`` per key): a key that appears adds 1 to its group, one that disappears
+    takes 1 away, and one that moves between groups does both, old group first.
+    """
+    prev = prefix_scan(changes.withColumn("_s", F.struct(live.alias("live"), F.col(group).alias("g"))),
+                       list(order), {"_prev": ("last", F.col("_s"))}, keys=[key], inclusive=False,
+                       bounds_from=bounds_from)
+    was = F.coalesce(F.col("_prev.live"), F.lit(False))
+    now = F.col("_s.live")
+    same = was & now & F.col("_prev.g").eqNullSafe(F.col(group))
+    minus = F.when(was & ~same, F.struct(F.col("_prev.g").alias(group), F.lit(-1).alias("delta")))
+    plus = F.when(now & ~same, F.struct(F.col(group).alias(group), F.lit(1).alias("delta")))
+    return (prev.select(*order, F.explode(F.array(minus, plus)).alias("_d"))
+                .where(F.col("_d").isNotNull())
+                .select(*order, F.col(f"_d.{group}").alias(group), F.col("_d.delta").cast("long").alias("delta")))
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], kind: str = "kind") -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import tables
+from eventide.operators.changelog import count_change_rows, diff_snapshots, state_deltas, upsert_log
 from eventide.operators.ranking import top_n
-from eventide.sources.broker import decode_json, upsert_table, utf8
+from eventide.session import work_dir
+from eventide.sources.broker import decode_json, is_json_object, upsert_table, utf8
 
 TOPIC = "person-upsert"
 PERSON_SCHEMA = "id long, name string, nick string, age int, gender string"
@@ -30,15 +32,49 @@ def person_upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.where(F.col("id").isNotNull()).select("id", "name", "nick", "age", "gender", "last_offset")
 
 
-def upsert_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live persons per gender over the upsert table."""
+def gender_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upsert log of the live count per gender as the topic is applied in offset order.
+
+    One record per change of a gender's count: key ``{"gender": ..}``, value
+    ``{"cnt": ..}``, or a null value (a delete) when a gender empties. Messages of
+    one key keep their offset order; keys of different partitions are interleaved by
+    (offset, partition).
+    """
+    recs = tables.broker_records(spark, data_dir, TOPIC, ["key", "value", "partition", "offset"])
+    text = utf8("value")
+    usable = recs.where(F.col("value").isNull() | is_json_object(text))
+    changes = usable.select(F.from_json(utf8("key"), "id long")["id"].alias("id"), "offset", "partition",
+                            F.col("value").isNull().alias("_del"),
+                            decode_json(text, PERSON_SCHEMA)["gender"].alias("gender")).where(F.col("id").isNotNull())
+    order = ["offset", "partition"]
+    bounds = recs.select("offset")
+    deltas = state_deltas(changes, "id", order, "gender", ~F.col("_del"), bounds_from=bounds)
+    rows = count_change_rows(deltas, "gender", order, bounds_from=bounds)
+    log = rows.where(F.col("kind") != "-U").select(
+        *order, F.to_json(F.struct("gender")).alias("key"),
+        F.when(F.col("kind") == "-D", F.lit(None).cast("string")).otherwise(F.to_json(F.struct("cnt"))).alias("value"))
+    return log
+
+
+def upsert_gender_counts(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Live persons per gender over the upsert table; the count changes are written as an upsert log.
+
+    The log (see ``gender_count_log``) goes to ``log_dir``; replaying it keeps the
+    newest record per key and drops deleted keys, which gives the returned table.
+    """
+    log_dir = log_dir or work_dir(spark, "upsert_gender_counts_log")
+    gender_count_log(spark, data_dir).write.mode("overwrite").parquet(log_dir)
     return person_upsert_snapshot(spark, data_dir).groupBy("gender").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def nick_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct person ids per nick over all messages."""
+def nick_user_counts(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Distinct person ids per nick over all messages, also written as an upsert log keyed by nick."""
     rows = person_rows(spark, data_dir).where(F.col("nick").isNotNull() & F.col("id").isNotNull())
-    return rows.groupBy("nick").agg(F.count_distinct("id").alias("user_cnt"))
+    counts = rows.groupBy("nick").agg(F.count_distinct("id").alias("user_cnt"))
+    log_dir = log_dir or work_dir(spark, "nick_user_counts_log")
+    empty = spark.createDataFrame([], counts.schema)
+    upsert_log(diff_snapshots(empty, counts, ["nick"]), ["nick"]).write.mode("overwrite").parquet(log_dir)
+    return counts
 
 
 def person_top3_by_age(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -48,11 +84,21 @@ def person_top3_by_age(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
     return ranked.select("gender", "rn", "id", "name", "age", "partition", "offset")
 
 
-def top3_odd_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-three-by-age ranks filtered to odd ages, then the maximum age per gender."""
+def top3_odd_age_counts(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Top-three-by-age ranks filtered to odd ages, upserted by (gender, rn), then aggregated again.
+
+    The filtered ranks are written as an upsert log keyed by ``(gender, rn)``; the
+    maximum age per gender is computed from the table that log describes.
+    """
     top = person_top3_by_age(spark, data_dir)
-    odd = top.where(F.col("age") % 2 != 0)
-    return odd.groupBy("gender").agg(F.max("age").alias("max_age"))
+    odd = top.where(F.col("age") % 2 != 0).select("gender", "rn", "age")
+    log_dir = log_dir or work_dir(spark, "top3_odd_age_counts_log")
+    empty = spark.createDataFrame([], odd.schema)
+    upsert_log(diff_snapshots(empty, odd, ["gender", "rn"]), ["gender", "rn"]).write.mode("overwrite").parquet(log_dir)
+    log = spark.read.schema("key string, value string").parquet(log_dir).where(F.col("value").isNotNull())
+    upserted = log.select(F.from_json("key", "gender string, rn int")["gender"].alias("gender"),
+                          F.from_json("value", "age int")["age"].alias("age"))
+    return upserted.groupBy("gender").agg(F.max("age").alias("max_age"))
 
 
 _PERSONS_SQL = """

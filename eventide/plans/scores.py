@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import tables
-from eventide.operators.changelog import count_change_rows, snapshot
-from eventide.operators.prefix import prefix_scan
+from eventide.operators.changelog import count_change_rows, diff_snapshots, snapshot, state_deltas, upsert_log
 from eventide.operators.ranking import top_n
+from eventide.session import work_dir
+from eventide.sinks.keyed import read_keyed, upsert_keyed
 
 
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +50,23 @@ def top2_rows_per_gender(spark: SparkSession, data_dir: str, n: int = 2) -> Data
     return ranked.select("gender", "rank", "id", "name", "score")
 
 
-def cdc_gender_top2(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    """Top ``n`` names per gender by summed score over the current table, keyed by (gender, rn)."""
+def cdc_gender_top2(spark: SparkSession, data_dir: str, n: int = 2, table: str | None = None) -> DataFrame:
+    """Top ``n`` names per gender by summed score over the current table, upserted by (gender, rn).
+
+    The ranks are written to a keyed table; against its previous contents the
+    changes (including deletes of ranks that dropped out) are appended to
+    ``<table>/log``. The table as written is returned. The streaming form applies
+    the same merge after every micro-batch of changes.
+    """
     per_name = score_table(spark, data_dir).groupBy("gender", "name").agg(F.sum("score").alias("score_amt"))
     ranked = top_n(per_name, ["gender"], [F.col("score_amt").desc_nulls_last(), F.col("name").asc_nulls_first()], n)
-    return ranked.select("gender", "rn", "name", "score_amt")
+    result = ranked.select("gender", "rn", "name", "score_amt")
+    table = table or work_dir(spark, "cdc_gender_top2")
+    keys = ["gender", "rn"]
+    old = read_keyed(spark, f"{table}/ranks")
+    old = spark.createDataFrame([], result.schema) if old is None else old
+    upsert_log(diff_snapshots(old, result, keys), keys).write.mode("append").parquet(f"{table}/log")
+    return upsert_keyed(spark, result, f"{table}/ranks", keys, replace_all=True)
 
 
 def gender_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +78,7 @@ def gender_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     changes = tables.score_changes(spark, data_dir).select("change_seq", "id", "op", "gender")
     raw = tables.read(spark, data_dir, "score_changes", ["change_seq"])
-    prev = prefix_scan(changes.withColumn("_s", F.struct((F.col("op") != "d").alias("live"), "gender")),
-                       ["change_seq"], {"_prev": ("last", F.col("_s"))}, keys=["id"], inclusive=False,
-                       bounds_from=raw)
-    was = F.coalesce(F.col("_prev.live"), F.lit(False))
-    now = F.col("op") != "d"
-    same = was & now & F.col("_prev.gender").eqNullSafe(F.col("gender"))
-    minus = F.when(was & ~same, F.struct(F.col("_prev.gender").alias("gender"), F.lit(-1).alias("delta")))
-    plus = F.when(now & ~same, F.struct(F.col("gender").alias("gender"), F.lit(1).alias("delta")))
-    deltas = (prev.select("change_seq", F.explode(F.array(minus, plus)).alias("d"))
-                  .where(F.col("d").isNotNull())
-                  .select("change_seq", "d.gender", F.col("d.delta").cast("long").alias("delta")))
+    deltas = state_deltas(changes, "id", ["change_seq"], "gender", F.col("op") != "d", bounds_from=raw)
     return count_change_rows(deltas, "gender", "change_seq", bounds_from=raw)
 
 

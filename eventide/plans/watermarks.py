@@ -15,6 +15,7 @@ from eventide import tables
 from eventide.functions.time import ms_ts
 from eventide.operators.lateness import classify_lateness, with_arrival_max
 from eventide.operators.windows import tumble
+from eventide.session import work_dir
 
 SECOND = 1000
 
@@ -38,12 +39,25 @@ def _classified(spark, data_dir, columns, lateness_ms):
     return classify_lateness(rows, "we", "m", lateness_ms=lateness_ms)
 
 
-def late_rows_side_output(spark: SparkSession, data_dir: str, lateness_ms: int = 2 * SECOND) -> DataFrame:
-    """Actions that miss their 10 s window's grace period (the late-data output)."""
+def late_rows_side_output(spark: SparkSession, data_dir: str, lateness_ms: int = 2 * SECOND,
+                          target: str | None = None) -> DataFrame:
+    """Actions that miss their 10 s window's grace period, written as a side output.
+
+    The window results (per guid and window, the count of accepted rows) go to
+    ``<target>/windows`` and the late rows to ``<target>/late``; the late rows are
+    returned as written.
+    """
+    target = target or work_dir(spark, "late_rows_side_output")
     rows = _classified(spark, data_dir, ["guid", "event_id"], lateness_ms)
-    return (rows.where(F.col("lateness") == "too_late")
-                .select("record_id", "guid", "event_id", "ts_ms", ms_ts(F.col("ws")).alias("window_start"),
-                        (F.col("m") - F.col("ts_ms")).alias("lag_ms")))
+    (rows.where(F.col("lateness") != "too_late").groupBy("guid", "ws", "we").agg(F.count(F.lit(1)).alias("cnt"))
+         .select("guid", ms_ts(F.col("ws")).alias("window_start"), ms_ts(F.col("we")).alias("window_end"), "cnt")
+         .write.mode("overwrite").parquet(f"{target}/windows"))
+    (rows.where(F.col("lateness") == "too_late")
+         .select("record_id", "guid", "event_id", "ts_ms", ms_ts(F.col("ws")).alias("window_start"),
+                 (F.col("m") - F.col("ts_ms")).alias("lag_ms"))
+         .write.mode("overwrite").parquet(f"{target}/late"))
+    return spark.read.schema("record_id long, guid long, event_id string, ts_ms long, window_start timestamp, "
+                             "lag_ms long").parquet(f"{target}/late")
 
 
 def allowed_lateness_refires(spark: SparkSession, data_dir: str, lateness_ms: int = 2 * SECOND) -> DataFrame:

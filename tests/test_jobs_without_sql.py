@@ -182,3 +182,52 @@ def test_text_export_round_trips_odd_text(spark, scratch):
     write_csv_export(df, target)
     back = read_csv_export(spark, target, schema)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+
+
+@pytest.mark.parametrize("d", DATA)
+def test_gender_count_log_replays_to_the_table(spark, d, scratch):
+    from pyspark.sql import functions as F
+
+    from eventide.plans.persons import upsert_gender_counts
+
+    log_dir = os.path.join(scratch, "log")
+    table = upsert_gender_counts(spark, sf_dir(d), log_dir=log_dir)
+    log = spark.read.parquet(log_dir)
+    # plain loop over the messages in (offset, partition) order
+    recs = [r for r in pq.read_table(os.path.join(sf_dir(d), "broker_records.parquet")).to_pylist()
+            if r["topic"] == "person-upsert"]
+    recs.sort(key=lambda r: (r["offset"], r["partition"]))
+    state, counts, want = {}, {}, []
+    for r in recs:
+        v = None
+        if r["value"] is not None:
+            try:
+                v = json.loads(r["value"].decode("utf-8"))
+            except ValueError:
+                continue
+            if not isinstance(v, dict):
+                continue
+        try:
+            kid = json.loads(r["key"].decode("utf-8")).get("id")
+        except (ValueError, AttributeError):
+            continue
+        if not isinstance(kid, int):
+            continue
+        g_new = None if v is None else (v.get("gender") if isinstance(v.get("gender"), str) else None)
+        old = state.get(kid)
+        new = None if v is None else ("live", g_new)
+        if old == new:
+            continue
+        for g, dlt in ([(old[1], -1)] if old else []) + ([(new[1], 1)] if new else []):
+            if old and new and old[1] == new[1]:
+                break
+            counts[g] = counts.get(g, 0) + dlt
+            want.append((json.dumps({"gender": g}, separators=(",", ":")) if g is not None else "{}",
+                         None if counts[g] == 0 else json.dumps({"cnt": counts[g]}, separators=(",", ":"))))
+        state[kid] = new
+    got = [(r["key"], r["value"]) for r in log.orderBy("offset", "partition").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    live = {json.loads(r["key"]).get("gender"): json.loads(r["value"])["cnt"] for r in
+            spark.read.parquet(log_dir).withColumn("batch_id", F.lit(0)).groupBy("key")
+            .agg(F.max_by("value", F.struct("offset", "partition")).alias("value")).where("value IS NOT NULL").collect()}
+    assert live == {r["gender"]: r["cnt"] for r in table.collect()}
