@@ -26,11 +26,34 @@ def upper_word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
 def start_word_count(spark: SparkSession, lines: DataFrame, table: str, checkpoint: str,
                      processing_time: str | None = None) -> StreamingQuery:
     """Start the streaming count of ``lines`` into the keyed ``table`` (key: word)."""
-    counts = upper_word_counts(lines)
+    return start_keyed_counts(spark, upper_word_counts(lines), ["word"], table, checkpoint, processing_time)
+
+
+def shard_word_rows(lines: DataFrame, shards: int = 4) -> DataFrame:
+    """Words of each line with the line's processing shard ``line_id mod shards``."""
+    return lines.select((F.col("line_id") % shards).cast("int").alias("shard"),
+                        F.explode(words(F.col("line"))).alias("word"))
+
+
+def start_shard_word_count(spark: SparkSession, lines: DataFrame, table: str, checkpoint: str,
+                           shards: int = 4, processing_time: str | None = None) -> StreamingQuery:
+    """Word counts held per shard: state keyed by (shard, word), restored from the checkpoint."""
+    counts = shard_word_rows(lines, shards).groupBy("shard", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return start_keyed_counts(spark, counts, ["shard", "word"], table, checkpoint, processing_time)
+
+
+def shard_maps(counts: DataFrame) -> DataFrame:
+    """Per shard, the map word -> count and the total number of words."""
+    return counts.groupBy("shard").agg(F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("counts"),
+                                       F.sum("cnt").alias("words"))
+
+
+def start_keyed_counts(spark: SparkSession, counts: DataFrame, keys: list[str], table: str, checkpoint: str,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into a keyed table, idempotent per batch id."""
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_keyed(spark, batch.withColumn("_batch", F.lit(batch_id).cast("long")), table, ["word"],
-                     order="_batch")
+        upsert_keyed(spark, batch.withColumn("_batch", F.lit(batch_id).cast("long")), table, keys, order="_batch")
 
     w = (counts.writeStream.outputMode("update").foreachBatch(upsert_batch)
          .option("checkpointLocation", checkpoint))

@@ -98,3 +98,25 @@ def test_bucketed_parquet_stream_writes_each_row_once_across_restart(spark, scra
     want = spark.read.parquet(*paths).select("record_id", "guid", hour_bucket(F.col("received_at")).alias("bucket"))
     cols = ["record_id", "guid", "bucket"]
     assert_same_rows(spark_rows(got, cols), spark_rows(want, cols))
+
+
+def test_shard_word_counts_stream_restores_state_across_restarts(spark, scratch):
+    from eventide.plans.lines import shard_word_counts
+    from eventide.sinks.keyed import read_keyed
+    from eventide.streaming.word_count import shard_maps, start_shard_word_count
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    _, paths = _split_table("text_lines", staged, "line_id", 3)
+    table, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    schema = spark.read.parquet(paths[0]).schema
+    for p in paths:
+        # each file arrives after a restart from the same checkpoint
+        os.link(p, os.path.join(src, os.path.basename(p)))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
+        start_shard_word_count(spark, stream.where(F.col("channel") == "wc"), table, ckpt).awaitTermination()
+    got = shard_maps(read_keyed(spark, table))
+    want = shard_word_counts(spark, sf_dir("sf0.001"))
+    assert_same_rows(spark_rows(got, ["shard", "counts", "words"]), spark_rows(want, ["shard", "counts", "words"]))
