@@ -63,7 +63,7 @@ def upsert_gender_counts(spark: SparkSession, data_dir: str, log_dir: str | None
     newest record per key and drops deleted keys, which gives the returned table.
     """
     log_dir = log_dir or work_dir(spark, "upsert_gender_counts_log")
-    gender_count_log(spark, data_dir).write.mode("overwrite").parquet(log_dir)
+    gender_count_log(spark, data_dir).write.parquet(log_dir)
     return person_upsert_snapshot(spark, data_dir).groupBy("gender").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -73,7 +73,7 @@ def nick_user_counts(spark: SparkSession, data_dir: str, log_dir: str | None = N
     counts = rows.groupBy("nick").agg(F.count_distinct("id").alias("user_cnt"))
     log_dir = log_dir or work_dir(spark, "nick_user_counts_log")
     empty = spark.createDataFrame([], counts.schema)
-    upsert_log(diff_snapshots(empty, counts, ["nick"]), ["nick"]).write.mode("overwrite").parquet(log_dir)
+    upsert_log(diff_snapshots(empty, counts, ["nick"]), ["nick"]).write.parquet(log_dir)
     return counts
 
 
@@ -94,7 +94,7 @@ def top3_odd_age_counts(spark: SparkSession, data_dir: str, log_dir: str | None
     odd = top.where(F.col("age") % 2 != 0).select("gender", "rn", "age")
     log_dir = log_dir or work_dir(spark, "top3_odd_age_counts_log")
     empty = spark.createDataFrame([], odd.schema)
-    upsert_log(diff_snapshots(empty, odd, ["gender", "rn"]), ["gender", "rn"]).write.mode("overwrite").parquet(log_dir)
+    upsert_log(diff_snapshots(empty, odd, ["gender", "rn"]), ["gender", "rn"]).write.parquet(log_dir)
     log = spark.read.schema("key string, value string").parquet(log_dir).where(F.col("value").isNotNull())
     upserted = log.select(F.from_json("key", "gender string, rn int")["gender"].alias("gender"),
                           F.from_json("value", "age int")["age"].alias("age"))

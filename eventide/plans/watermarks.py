@@ -51,11 +51,11 @@ def late_rows_side_output(spark: SparkSession, data_dir: str, lateness_ms: int =
     rows = _classified(spark, data_dir, ["guid", "event_id"], lateness_ms)
     (rows.where(F.col("lateness") != "too_late").groupBy("guid", "ws", "we").agg(F.count(F.lit(1)).alias("cnt"))
          .select("guid", ms_ts(F.col("ws")).alias("window_start"), ms_ts(F.col("we")).alias("window_end"), "cnt")
-         .write.mode("overwrite").parquet(f"{target}/windows"))
+         .write.parquet(f"{target}/windows"))
     (rows.where(F.col("lateness") == "too_late")
          .select("record_id", "guid", "event_id", "ts_ms", ms_ts(F.col("ws")).alias("window_start"),
                  (F.col("m") - F.col("ts_ms")).alias("lag_ms"))
-         .write.mode("overwrite").parquet(f"{target}/late"))
+         .write.parquet(f"{target}/late"))
     return spark.read.schema("record_id long, guid long, event_id string, ts_ms long, window_start timestamp, "
                              "lag_ms long").parquet(f"{target}/late")
 

@@ -8,7 +8,6 @@ work; on a cluster the setting is required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,11 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` inside the shared root."""
-    path = f"{checkpoint_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique folder path for one run of ``job`` inside the shared root.
+
+    The folder is not created here: Spark's writers and stream checkpoints create
+    their own output folders.
+    """
+    return f"{checkpoint_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(spark: SparkSession, df):

@@ -27,9 +27,35 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv_export(df: DataFrame, target: str) -> None:
-    """Replace whatever ``target`` held with a CSV export of ``df``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def export_versions(spark: SparkSession, target: str, complete_only: bool = True) -> list[int]:
+    jvm, path, fs = _fs(spark, target)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("v=") and (not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def write_csv_export(df: DataFrame, target: str) -> str:
+    """Write a CSV export of ``df`` as the new current version of ``target``.
+
+    Each run writes a new folder ``v=<n>`` and readers take the newest complete one,
+    so an export replaces the previous one without deleting anything.
+    """
+    spark = df.sparkSession
+    versions = export_versions(spark, target, complete_only=False)
+    folder = f"{target}/v={(versions[-1] + 1) if versions else 0}"
+    df.write.options(**CSV_OPTIONS).csv(folder)
+    return folder
 
 
 # Read-side marker of a quoted empty field; it differs from the (unquoted, empty) null marker.
@@ -37,10 +63,13 @@ EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
 
 
 def read_csv_export(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """Read a CSV export back: unquoted empty fields are null, quoted ones the empty string."""
+    """Read the current CSV export back: unquoted empty fields are null, quoted ones the empty string."""
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = EMPTY_MARKER
-    df = spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(target)
+    versions = export_versions(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"no complete export under {target}")
+    df = spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(f"{target}/v={versions[-1]}")
     strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     return df.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in strings})
 
@@ -78,7 +107,9 @@ def mark_partitions_done(spark: SparkSession, target: str, partitions: DataFrame
     fs = jvm.org.apache.hadoop.fs.Path(target).getFileSystem(conf)
 
     def touch(rel: str) -> None:
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{rel}/{marker}"), True).close()
+        path = jvm.org.apache.hadoop.fs.Path(f"{target}/{rel}/{marker}")
+        if not fs.exists(path):
+            fs.create(path, False).close()
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         list(pool.map(touch, rels))

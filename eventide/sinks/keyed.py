@@ -44,6 +44,15 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def _all_versions(spark: SparkSession, table: str) -> list[int]:
+    """Every version folder, complete or not (a new version never reuses a number)."""
+    jvm, path, fs = _fs(spark, table)
+    if not fs.exists(path):
+        return []
+    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
+                  if st.getPath().getName().startswith("v="))
+
+
 def read_keyed(spark: SparkSession, table: str, deleted: str | None = None,
                live_only: bool = True) -> DataFrame | None:
     """Newest complete version of a keyed table (live rows only, by default)."""
@@ -80,12 +89,14 @@ def upsert_keyed(spark: SparkSession, batch: DataFrame, table: str, keys: Sequen
     else:
         kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
         merged = kept.select(*cols).unionByName(batch)
-    versions = _versions(spark, table)
+    versions = _all_versions(spark, table)
     target = f"{table}/v={(versions[-1] + 1) if versions else 0}"
     error = None
-    for _ in range(max(1, retries)):
+    for attempt in range(max(1, retries)):
         try:
-            merged.write.mode("overwrite").parquet(target)
+            # the first attempt creates the version folder; a retry replaces only what
+            # this call wrote there itself
+            merged.write.mode("overwrite" if attempt else "errorifexists").parquet(target)
             error = None
             break
         except Exception as e:
@@ -96,9 +107,9 @@ def upsert_keyed(spark: SparkSession, batch: DataFrame, table: str, keys: Sequen
 
 
 def write_jdbc_batch(batch: DataFrame, url: str, staging_table: str, properties: dict | None = None) -> None:
-    """Write one batch to a staging table of a database through Spark's JDBC writer.
+    """Append one batch to a staging table of a database through Spark's JDBC writer.
 
-    The database then merges the staging table into the keyed target in one
-    statement; Spark's JDBC writer has no merge of its own.
+    The database then merges the staging rows into the keyed target in one
+    statement (and consumes them); Spark's JDBC writer has no merge of its own.
     """
-    batch.write.mode("overwrite").jdbc(url, staging_table, properties=properties or {})
+    batch.write.mode("append").jdbc(url, staging_table, properties=properties or {})

@@ -15,6 +15,7 @@ table, not only with the batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,15 @@ def start_result_log(spark: SparkSession, changes: DataFrame, merge: Callable[[D
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = result(merge(batch))
-        log_part = f"{log_dir}/batch_id={batch_id}"
-        if not is_complete(spark, log_part):
-            # a replayed batch whose log is complete already must not rewrite it as empty
+        batch_dir = f"{log_dir}/batch_id={batch_id}"
+        if not complete_attempts(spark, batch_dir):
+            # a replayed batch whose log is complete already must not log it again as empty;
+            # each attempt writes a fresh folder, so nothing is ever removed
             old = read_keyed(spark, result_table)
             if old is None:
                 old = spark.createDataFrame([], new.schema)
             changes = diff_snapshots(old.select(*new.columns), new, result_keys)
-            upsert_log(changes, result_keys).write.mode("overwrite").parquet(log_part)
+            upsert_log(changes, result_keys).write.parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
         upsert_keyed(spark, new, result_table, result_keys, order=None, replace_all=True)
 
     w = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -75,10 +77,43 @@ def start_result_log(spark: SparkSession, changes: DataFrame, merge: Callable[[D
     return w.start()
 
 
+def complete_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
+    """Attempt folders of one logged batch whose write finished."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(batch_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(path)
+                  if st.getPath().getName().startswith("attempt=") and is_complete(spark, st.getPath().toString()))
+
+
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All records of an upsert log: one complete attempt per batch, with its ``batch_id``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(log_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("batch_id="):
+                attempts = complete_attempts(spark, st.getPath().toString())
+                if attempts:
+                    parts.append((int(name[len("batch_id="):]), attempts[0]))
+    frames = [spark.read.schema("key string, value string").parquet(p).withColumn("batch_id", F.lit(b).cast("long"))
+              for b, p in sorted(parts)]
+    if not frames:
+        return spark.createDataFrame([], "key string, value string, batch_id long")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def latest_log_values(spark: SparkSession, log_dir: str) -> DataFrame:
     """The live contents an upsert log describes: the newest record per key, deletes removed."""
-    log = spark.read.schema("key string, value string, batch_id long").parquet(log_dir)
-    latest = log.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    latest = read_log(spark, log_dir).groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
     return latest.where(F.col("value").isNotNull())
 
 

@@ -75,7 +75,9 @@ def test_emptied_group_gets_a_delete_record(spark, scratch):
     log = os.path.join(scratch, "log")
     start_result_log(spark, stream, merge, gender_counts, ["gender"], os.path.join(scratch, "t"), log,
                      os.path.join(scratch, "ckpt")).awaitTermination()
-    records = spark.read.parquet(log).orderBy("batch_id").collect()
+    from eventide.streaming.changelog import read_log
+
+    records = read_log(spark, log).orderBy("batch_id").collect()
     assert [(r["batch_id"], r["key"], r["value"]) for r in records if r["key"] == '{"gender":"m"}'] == [
         (0, '{"gender":"m"}', '{"cnt":1}'), (1, '{"gender":"m"}', None)]
 
