@@ -89,26 +89,26 @@ def complete_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """All records of an upsert log: one complete attempt per batch, with its ``batch_id``."""
+    """All records of an upsert log: one complete attempt per batch, with its ``batch_id``.
+
+    The attempt folders are listed on the driver (one per batch) and read in one scan;
+    the batch id comes from each file's path.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(log_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = []
+    paths = []
     if fs.exists(root):
         for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("batch_id="):
+            if st.getPath().getName().startswith("batch_id="):
                 attempts = complete_attempts(spark, st.getPath().toString())
                 if attempts:
-                    parts.append((int(name[len("batch_id="):]), attempts[0]))
-    frames = [spark.read.schema("key string, value string").parquet(p).withColumn("batch_id", F.lit(b).cast("long"))
-              for b, p in sorted(parts)]
-    if not frames:
+                    paths.append(attempts[0])
+    if not paths:
         return spark.createDataFrame([], "key string, value string, batch_id long")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    log = spark.read.schema("key string, value string").parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)/", 1).cast("long")
+    return log.select("key", "value", batch.alias("batch_id"))
 
 
 def latest_log_values(spark: SparkSession, log_dir: str) -> DataFrame:
