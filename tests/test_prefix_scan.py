@@ -65,3 +65,19 @@ def test_prefix_scan_outliers_stay_bounded(spark):
     got = prefix_scan(df, ["o"], {"r": ("count", F.col("v"))}, keys=["k"], buckets=5)
     counts = sorted(r["r"] for r in got.collect())
     assert counts == list(range(1, 203))
+
+
+def test_hot_key_spreads_over_buckets(spark):
+    # a key holding a third of all rows, plus many small keys
+    from eventide.operators.prefix import bucket_bounds, bucket_of
+
+    n = 30000
+    df = spark.range(n).select(F.col("id").alias("o"),
+                               F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string"))
+                               .alias("k"))
+    low, width = bucket_bounds(df, "o", 32)
+    groups = df.groupBy("k", bucket_of("o", low, width, 32).alias("b")).count()
+    hot = [r["count"] for r in groups.where("k = 'hot'").collect()]
+    assert len(hot) >= 30 and max(hot) <= 2 * (n // 3) // 32
+    counted = prefix_scan(df, ["o"], {"c": ("count", F.lit(1))}, keys=["k"], buckets=32)
+    assert counted.where("k = 'hot'").agg(F.max("c")).first()[0] == n // 3
