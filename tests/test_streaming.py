@@ -120,3 +120,70 @@ def test_shard_word_counts_stream_restores_state_across_restarts(spark, scratch)
     got = shard_maps(read_keyed(spark, table))
     want = shard_word_counts(spark, sf_dir("sf0.001"))
     assert_same_rows(spark_rows(got, ["shard", "counts", "words"]), spark_rows(want, ["shard", "counts", "words"]))
+
+
+def test_unpaid_reminders_stream_equals_batch(spark, scratch):
+    import pyarrow as pa
+
+    from eventide.plans.ordered import unpaid_order_reminders
+    from eventide.streaming.files import write_file_stream
+    from eventide.streaming.reminders import unpaid_reminders
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _, paths = _split_table("app_events", src, "record_id", 3)
+    cols = ["record_id", "guid", "event_id", "ts_ms"]
+    t = pq.read_table(paths[-1], columns=cols)
+    # a closing order far after every event moves the watermark past all reminders
+    closing = pa.table({"record_id": [-1], "guid": [-1], "event_id": ["submitOrder"],
+                        "ts_ms": [max(t.column("ts_ms").to_pylist()) + 10**12]}, schema=t.schema)
+    p = os.path.join(src, "part-999.parquet")
+    pq.write_table(closing, p)
+    os.utime(p, (1_800_000_000, 1_800_000_000))
+    stream = (spark.readStream.schema("record_id long, guid long, event_id string, ts_ms long")
+              .option("maxFilesPerTrigger", "1").parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(unpaid_reminders(stream, "1000 days"), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).where("guid <> -1")
+    want = unpaid_order_reminders(spark, sf_dir("sf0.001"))
+    cols = ["guid", "order_record_id", "order_time", "remind_at"]
+    assert want.count() > 0
+    assert_same_rows(spark_rows(got, cols), spark_rows(want, cols))
+
+
+def test_unpaid_reminders_stream_with_short_delay_emits_as_it_goes(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from eventide.plans.ordered import unpaid_order_reminders
+    from eventide.streaming.files import write_file_stream
+    from eventide.streaming.reminders import unpaid_reminders
+
+    # keep rows whose device clock lies within three weeks of the newest event (dropping
+    # clocks years behind), so a five-day watermark delay covers every arrival
+    t = pq.read_table(os.path.join(sf_dir("sf0.001"), "app_events.parquet"))
+    newest = pc.max(t["ts_ms"]).as_py()
+    t = t.filter(pc.greater(t["ts_ms"], newest - 21 * 86_400_000)).sort_by("record_id")
+    data = os.path.join(scratch, "data")
+    os.makedirs(data)
+    pq.write_table(t, os.path.join(data, "app_events.parquet"))
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    n = t.num_rows
+    for i in range(6):
+        part = os.path.join(src, f"part-{i:03d}.parquet")
+        pq.write_table(t.slice(i * n // 6, (i + 1) * n // 6 - i * n // 6), part)
+        os.utime(part, (1_700_000_000 + i, 1_700_000_000 + i))
+    closing = pa.table({"record_id": [-1], "guid": [-1], "event_id": ["submitOrder"], "ts_ms": [newest + 10**12]})
+    p = os.path.join(src, "part-999.parquet")
+    pq.write_table(closing, p)
+    os.utime(p, (1_800_000_000, 1_800_000_000))
+    stream = (spark.readStream.schema("record_id long, guid long, event_id string, ts_ms long")
+              .option("maxFilesPerTrigger", "1").parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(unpaid_reminders(stream, "5 days"), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).where("guid <> -1")
+    want = unpaid_order_reminders(spark, data)
+    cols = ["guid", "order_record_id", "order_time", "remind_at"]
+    assert want.count() > 0
+    assert_same_rows(spark_rows(got, cols), spark_rows(want, cols))
