@@ -69,8 +69,3 @@ def text_lines(spark: SparkSession, base_dir: str, channel: str | None = None) -
     if channel is not None:
         df = df.where(F.col("channel") == channel)
     return df
-
-
-def ms_to_ts(col) -> "F.Column":
-    """Epoch milliseconds to a UTC instant."""
-    return F.timestamp_millis(col if not isinstance(col, str) else F.col(col))
