@@ -187,3 +187,20 @@ def test_unpaid_reminders_stream_with_short_delay_emits_as_it_goes(spark, scratc
     cols = ["guid", "order_record_id", "order_time", "remind_at"]
     assert want.count() > 0
     assert_same_rows(spark_rows(got, cols), spark_rows(want, cols))
+
+
+def test_expiring_list_state_stream_equals_batch(spark, scratch):
+    from eventide.plans.ordered import ttl_recent_events
+    from eventide.streaming.files import write_file_stream
+    from eventide.streaming.ttl_state import recent_events
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("app_events", src, "record_id", 4)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(recent_events(stream), out, ckpt).awaitTermination()
+    cols = ["record_id", "guid", "recent"]
+    want = ttl_recent_events(spark, sf_dir("sf0.001"))
+    assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
