@@ -204,3 +204,20 @@ def test_expiring_list_state_stream_equals_batch(spark, scratch):
     cols = ["record_id", "guid", "recent"]
     want = ttl_recent_events(spark, sf_dir("sf0.001"))
     assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
+
+
+def test_value_state_counter_stream_equals_batch(spark, scratch):
+    from eventide.plans.ordered import event_running_count
+    from eventide.streaming.counters import running_counts
+    from eventide.streaming.files import write_file_stream
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("app_events", src, "record_id", 3)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(running_counts(stream), out, ckpt).awaitTermination()
+    cols = ["record_id", "event_id", "cnt"]
+    want = event_running_count(spark, sf_dir("sf0.001"))
+    assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
