@@ -1,4 +1,5 @@
-"""Streaming running count per key with a value-state processor.
+"""Streaming keyed state with ``transformWithStateInPandas``: a value-state counter
+and a map-state dictionary of last visits.
 
 A ``StatefulProcessor`` for ``transformWithStateInPandas`` keeps one value per key:
 the count so far. Each micro-batch sorts a key's rows by record id, emits the
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -57,3 +59,48 @@ def running_counts(actions: DataFrame) -> DataFrame:
     return (actions.select("record_id", "event_id").groupBy("event_id")
             .transformWithStateInPandas(statefulProcessor=RunningCount(), outputStructType=OUTPUT,
                                         outputMode="Append", timeMode="None"))
+
+
+MAP_OUTPUT = StructType([StructField("guid", LongType()), StructField("page", StringType()),
+                         StructField("ts_ms", LongType()), StructField("last_record_id", LongType())])
+
+
+class LastVisits(StatefulProcessor):
+    """Map state page -> (ts_ms, record id) per guid; a later record id overwrites a page.
+
+    After each micro-batch the processor emits the entries it changed, so a keyed
+    table upserted with them holds every guid's current map.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pages = handle.getMapState(
+            "pages", StructType([StructField("page", StringType())]),
+            StructType([StructField("ts_ms", LongType()), StructField("rid", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("record_id")
+        changed = {}
+        for page, ts, rid in zip(batch["page"], batch["ts_ms"], batch["record_id"]):
+            current = changed.get(page)
+            if current is None and self.pages.containsKey((page,)):
+                current = tuple(self.pages.getValue((page,)))
+            if current is None or int(rid) > current[1]:
+                changed[page] = (int(ts), int(rid))
+        for page, (ts, rid) in changed.items():
+            self.pages.updateValue((page,), (ts, rid))
+        if changed:
+            yield pd.DataFrame({"guid": [key[0]] * len(changed), "page": list(changed),
+                                "ts_ms": [v[0] for v in changed.values()],
+                                "last_record_id": [v[1] for v in changed.values()]})
+
+    def close(self) -> None:
+        return None
+
+
+def last_visits(actions: DataFrame) -> DataFrame:
+    """Changed ``(guid, page, ts_ms, last_record_id)`` entries for a stream of actions with a page id."""
+    actions.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    rows = actions.select("record_id", "guid", "ts_ms", F.col("properties").getItem("pageId").alias("page")) \
+        .where(F.col("page").isNotNull())
+    return rows.groupBy("guid").transformWithStateInPandas(
+        statefulProcessor=LastVisits(), outputStructType=MAP_OUTPUT, outputMode="Append", timeMode="None")

@@ -221,3 +221,27 @@ def test_value_state_counter_stream_equals_batch(spark, scratch):
     cols = ["record_id", "event_id", "cnt"]
     want = event_running_count(spark, sf_dir("sf0.001"))
     assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
+
+
+def test_map_state_last_visits_stream_equals_batch(spark, scratch):
+    from eventide.plans.ordered import page_last_visit_map
+    from eventide.sinks.keyed import read_keyed, upsert_keyed
+    from eventide.streaming.counters import last_visits
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("app_events", src, "record_id", 3)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    table = os.path.join(scratch, "visits")
+
+    def upsert(batch, batch_id):
+        upsert_keyed(spark, batch, table, ["guid", "page"], order="last_record_id")
+
+    (last_visits(stream).writeStream.foreachBatch(upsert).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+     .trigger(availableNow=True).start().awaitTermination())
+    got = (read_keyed(spark, table).groupBy("guid")
+           .agg(F.map_from_entries(F.collect_list(F.struct("page", "ts_ms"))).alias("pages"))
+           .select("guid", "pages", F.size("pages").alias("page_cnt")))
+    cols = ["guid", "pages", "page_cnt"]
+    assert_same_rows(spark_rows(got, cols), spark_rows(page_last_visit_map(spark, sf_dir("sf0.001")), cols))
