@@ -1,5 +1,5 @@
-"""Streaming keyed state with ``transformWithStateInPandas``: a value-state counter
-and a map-state dictionary of last visits.
+"""Streaming keyed state with ``transformWithStateInPandas``: a value-state counter,
+a list-state session history and a map-state dictionary of last visits.
 
 A ``StatefulProcessor`` for ``transformWithStateInPandas`` keeps one value per key:
 the count so far. Each micro-batch sorts a key's rows by record id, emits the
@@ -104,3 +104,51 @@ def last_visits(actions: DataFrame) -> DataFrame:
         .where(F.col("page").isNotNull())
     return rows.groupBy("guid").transformWithStateInPandas(
         statefulProcessor=LastVisits(), outputStructType=MAP_OUTPUT, outputMode="Append", timeMode="None")
+
+
+HISTORY_OUTPUT = StructType([StructField("record_id", LongType()), StructField("session_id", StringType()),
+                             StructField("history", StringType()), StructField("len", LongType())])
+
+
+class SessionHistory(StatefulProcessor):
+    """List state of event ids per session; after every row the list so far, joined with ','.
+
+    A value state keeps the last record id, so replayed rows are skipped. The list
+    is keyed by session, which bounds it by the session's length.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.events = handle.getListState("events", StructType([StructField("event_id", StringType())]))
+        self.last = handle.getValueState("last", StructType([StructField("rid", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        last = self.last.get()[0] if self.last.exists() else -1
+        batch = pd.concat(list(rows), ignore_index=True).drop_duplicates("record_id").sort_values("record_id")
+        batch = batch[batch["record_id"] > last]
+        if batch.empty:
+            return
+        history = []
+        if self.events.exists():
+            for item in self.events.get():
+                # values come back as pandas frames of the element schema, or as tuples
+                history.extend(item["event_id"].tolist() if isinstance(item, pd.DataFrame) else [item[0]])
+        rids, joined, lens = [], [], []
+        for rid, event in zip(batch["record_id"], batch["event_id"]):
+            history.append(event)
+            rids.append(int(rid))
+            joined.append(",".join(history))
+            lens.append(len(history))
+        self.events.appendList([(e,) for e in batch["event_id"].tolist()])
+        self.last.update((rids[-1],))
+        yield pd.DataFrame({"record_id": rids, "session_id": [key[0]] * len(rids), "history": joined, "len": lens})
+
+    def close(self) -> None:
+        return None
+
+
+def session_histories(actions: DataFrame) -> DataFrame:
+    """``(record_id, session_id, history, len)`` for a stream of actions."""
+    actions.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return (actions.select("record_id", "session_id", "event_id").groupBy("session_id")
+            .transformWithStateInPandas(statefulProcessor=SessionHistory(), outputStructType=HISTORY_OUTPUT,
+                                        outputMode="Append", timeMode="None"))

@@ -245,3 +245,20 @@ def test_map_state_last_visits_stream_equals_batch(spark, scratch):
            .select("guid", "pages", F.size("pages").alias("page_cnt")))
     cols = ["guid", "pages", "page_cnt"]
     assert_same_rows(spark_rows(got, cols), spark_rows(page_last_visit_map(spark, sf_dir("sf0.001")), cols))
+
+
+def test_list_state_session_history_stream_equals_batch(spark, scratch):
+    from eventide.plans.ordered import session_history_concat
+    from eventide.streaming.counters import session_histories
+    from eventide.streaming.files import write_file_stream
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("app_events", src, "record_id", 3)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(session_histories(stream), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).withColumn("len", F.col("len").cast("int"))
+    cols = ["record_id", "session_id", "history", "len"]
+    assert_same_rows(spark_rows(got, cols), spark_rows(session_history_concat(spark, sf_dir("sf0.001")), cols))
