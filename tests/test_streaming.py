@@ -262,3 +262,19 @@ def test_list_state_session_history_stream_equals_batch(spark, scratch):
     got = spark.read.parquet(out).withColumn("len", F.col("len").cast("int"))
     cols = ["record_id", "session_id", "history", "len"]
     assert_same_rows(spark_rows(got, cols), spark_rows(session_history_concat(spark, sf_dir("sf0.001")), cols))
+
+
+def test_running_unique_users_stream_equals_batch(spark, scratch):
+    from eventide.plans.ordered import running_unique_users
+    from eventide.streaming.unique_users import start_running_uv
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("app_events", src, "record_id", 4)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    out = os.path.join(scratch, "out")
+    start_running_uv(spark, stream, os.path.join(scratch, "seen"), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    got = spark.read.schema("record_id long, guid long, uv long").parquet(out)
+    cols = ["record_id", "guid", "uv"]
+    assert_same_rows(spark_rows(got, cols), spark_rows(running_unique_users(spark, sf_dir("sf0.001")), cols))
