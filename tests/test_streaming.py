@@ -278,3 +278,21 @@ def test_running_unique_users_stream_equals_batch(spark, scratch):
     got = spark.read.schema("record_id long, guid long, uv long").parquet(out)
     cols = ["record_id", "guid", "uv"]
     assert_same_rows(spark_rows(got, cols), spark_rows(running_unique_users(spark, sf_dir("sf0.001")), cols))
+
+
+def test_latest_dimension_enrichment_stream_equals_batch(spark, scratch):
+    from eventide.plans.lines import broadcast_enrich_actions
+    from eventide.streaming.enrichment import enrich_actions
+    from eventide.streaming.files import write_file_stream
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("text_lines", src, "line_id", 4)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(enrich_actions(stream), out, ckpt).awaitTermination()
+    cols = ["line_id", "id", "event_id", "cnt", "gender", "city", "dim_line_id"]
+    want = broadcast_enrich_actions(spark, sf_dir("sf0.001"))
+    assert want.where("dim_line_id IS NOT NULL").count() > 0
+    assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
