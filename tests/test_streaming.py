@@ -296,3 +296,22 @@ def test_latest_dimension_enrichment_stream_equals_batch(spark, scratch):
     want = broadcast_enrich_actions(spark, sf_dir("sf0.001"))
     assert want.where("dim_line_id IS NOT NULL").count() > 0
     assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
+
+
+def test_order_payment_left_join_stream_applies_to_batch(spark, scratch):
+    from eventide.plans.action_joins import order_payment_left_join
+    from eventide.streaming.files import write_file_stream
+    from eventide.streaming.left_join import applied, order_payment_changes
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("app_events", src, "record_id", 4)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(order_payment_changes(stream), out, ckpt).awaitTermination()
+    changes = spark.read.parquet(out)
+    cols = ["order_id", "guid", "order_record_id", "order_ts_ms", "pay_record_id", "pay_ts_ms"]
+    want = order_payment_left_join(spark, sf_dir("sf0.001"))
+    assert want.where("pay_record_id IS NOT NULL").count() > 0
+    assert_same_rows(spark_rows(applied(changes), cols), spark_rows(want, cols))
