@@ -152,3 +152,30 @@ def test_lookup_broadcasts_only_under_the_counted_limit(spark):
         assert "BroadcastHashJoin" not in plans[1] and "SortMergeJoin" in plans[1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_streaming_sessions_equal_batch_sessions(spark, scratch):
+    from eventide.plans.actions import guid_sessions
+    from eventide.streaming.files import write_file_stream
+    from eventide.streaming.windows import session_counts
+
+    t = pq.read_table(os.path.join(sf_dir("sf0.001"), "app_events.parquet"), columns=["record_id", "guid", "ts_ms"])
+    t = t.sort_by("record_id")
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    half = t.num_rows // 2
+    pq.write_table(t.slice(0, half), os.path.join(src, "a.parquet"))
+    pq.write_table(t.slice(half), os.path.join(src, "b.parquet"))
+    # a closing row far after every event moves the watermark past all sessions
+    closing = pa.table({"record_id": [-1], "guid": [-1], "ts_ms": [max(t.column("ts_ms").to_pylist()) + 10**12]})
+    pq.write_table(closing, os.path.join(src, "c.parquet"))
+    for i, n in enumerate(["a", "b", "c"]):
+        os.utime(os.path.join(src, f"{n}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = (spark.readStream.schema("record_id long, guid long, ts_ms long").option("maxFilesPerTrigger", "1")
+              .parquet(src).dropDuplicates(["record_id"]).withColumn("event_time", F.timestamp_millis("ts_ms")))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(session_counts(stream, "event_time", ["guid"], "30 seconds", "1000 days"), out, ckpt
+                      ).awaitTermination()
+    cols = ["guid", "session_start", "session_end", "cnt"]
+    got = spark.read.parquet(out).where("guid <> -1")
+    assert_same_rows(spark_rows(got, cols), spark_rows(guid_sessions(spark, sf_dir("sf0.001")), cols))
