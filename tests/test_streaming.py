@@ -315,3 +315,21 @@ def test_order_payment_left_join_stream_applies_to_batch(spark, scratch):
     want = order_payment_left_join(spark, sf_dir("sf0.001"))
     assert want.where("pay_record_id IS NOT NULL").count() > 0
     assert_same_rows(spark_rows(applied(changes), cols), spark_rows(want, cols))
+
+
+def test_count_windows_stream_equals_batch(spark, scratch):
+    from eventide.plans.ordered import count_window_tumble
+    from eventide.streaming.count_windows import count_windows
+    from eventide.streaming.files import write_file_stream
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("app_events", src, "record_id", 4)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(count_windows(stream), out, ckpt).awaitTermination()
+    cols = ["guid", "window_no", "first_record_id", "last_record_id", "sum_act_time"]
+    want = count_window_tumble(spark, sf_dir("sf0.001"))
+    assert want.count() > 0
+    assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
