@@ -9,9 +9,11 @@ twice.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.sinks.keyed import upsert_keyed
 from eventide.sources.lines import words
@@ -59,3 +61,31 @@ def start_keyed_counts(spark: SparkSession, counts: DataFrame, keys: list[str],
          .option("checkpointLocation", checkpoint))
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
     return w.start()
+
+
+ROLLING_SCHEMA = "line_id long, pos int, word string, cnt long"
+
+
+def _rolling(key: tuple, batches, state):
+    (word,) = key
+    cnt, last = state.get if state.exists else (0, -1)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["line_id", "pos"])
+    rows = rows[rows["line_id"] > last]
+    if rows.empty:
+        return
+    counts = list(range(cnt + 1, cnt + len(rows) + 1))
+    state.update((counts[-1], int(rows["line_id"].iloc[-1])))
+    yield pd.DataFrame({"line_id": rows["line_id"].astype("int64").values, "pos": rows["pos"].astype("int32").values,
+                        "word": [word] * len(rows), "cnt": counts})
+
+
+def rolling_word_counts(lines: DataFrame) -> DataFrame:
+    """Per word occurrence, the count of that word so far (keyed value state), for a line stream.
+
+    Lines must arrive in line-id order across micro-batches; lines at or below the
+    last counted line of a word are replays and skipped.
+    """
+    occ = lines.select("line_id", F.posexplode(words(F.col("line"))).alias("p", "word")) \
+        .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "word")
+    return occ.groupBy("word").applyInPandasWithState(_rolling, ROLLING_SCHEMA, "cnt long, last long", "append",
+                                                      GroupStateTimeout.NoTimeout)

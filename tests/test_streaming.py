@@ -333,3 +333,20 @@ def test_count_windows_stream_equals_batch(spark, scratch):
     want = count_window_tumble(spark, sf_dir("sf0.001"))
     assert want.count() > 0
     assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(want, cols))
+
+
+def test_rolling_word_count_stream_equals_batch(spark, scratch):
+    from eventide.plans.lines import word_count_rolling
+    from eventide.streaming.files import write_file_stream
+    from eventide.streaming.word_count import rolling_word_counts
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _split_table("text_lines", src, "line_id", 3)
+    stream = (spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1")
+              .parquet(src).where(F.col("channel") == "wc"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    write_file_stream(rolling_word_counts(stream), out, ckpt).awaitTermination()
+    cols = ["line_id", "pos", "word", "cnt"]
+    assert_same_rows(spark_rows(spark.read.parquet(out), cols),
+                     spark_rows(word_count_rolling(spark, sf_dir("sf0.001")), cols))
