@@ -186,14 +186,14 @@ def print_links(prints: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                           radius: int = 4) -> DataFrame:
-    """One row (doc_id, simhash, component_id) for each row of ``docs``.
+    """One row (doc_id, simhash, component_id, text_hash) for each row of ``docs``.
 
     ``component_id`` is the smallest id that can be reached over links, the document itself included.
     Texts without words have fingerprint 0 and are linked like any other. Rows with a null id keep
     their row; they are linked like others but never name a group unless all its ids are null.
     """
-    marked = stored(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                                      shingle=shingle).select("doc_id", "simhash"), "simhash-prints")
+    marked = stored(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle=shingle)
+                    .select("doc_id", "simhash", F.xxhash64("text").alias("text_hash")), "simhash-prints")
     prints = stored(marked.groupBy("simhash").agg(F.min("doc_id").alias("node")), "simhash-distinct")
     # fingerprints are the nodes while linking, as ids may be null or repeated
     links = print_links(prints.select(F.col("simhash").alias("node"), "simhash"), radius)
@@ -202,7 +202,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         "simhash", "node", F.coalesce("component", "simhash").alias("component"))
     smallest = named.groupBy("component").agg(F.min("node").alias("component_id"))
     groups = stored(named.join(smallest, "component").select("simhash", "component_id"), "simhash-groups")
-    return marked.join(groups, "simhash", "left").select("doc_id", "simhash", "component_id")
+    return marked.join(groups, "simhash", "left").select("doc_id", "simhash", "component_id", "text_hash")
+
+
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
+                  radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the row with the smallest id stays.
+
+    Rows that share the id but not the text are told apart; of rows equal in both, one stays. Rows with a
+    null id all stay, as nothing names them.
+    """
+    named = near_duplicate_groups(docs.where(F.col(doc_id).isNotNull()), doc_id, text, shingle, radius)
+    kept = (named.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("_hash"))
+            .withColumnRenamed("component_id", "_id"))
+    hashed = F.xxhash64(F.col(text))
+    same = (F.col(doc_id) == F.col("_id")) & (hashed == F.col("_hash"))
+    unique = docs.where(F.col(doc_id).isNotNull()).join(stored(kept, "simhash-kept"), same, "left_semi")
+    return unique.dropDuplicates([doc_id]).unionByName(docs.where(F.col(doc_id).isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
