@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED = 400_000  # pre-tokens whose ids a Python worker keeps; only speed depends on it
 
+SPREAD = 0x9E3779B97F4A7C15  # odd, so that displacements reach all 64-bit values
+MASK = (1 << 64) - 1
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Vocabulary entries (bytes) to ids from a rank file."""
@@ -61,31 +64,33 @@ class PerfectHash:
                 slots = [next(free)]
                 self.displace[g] = -1 - slots[0]
             else:
-                high = np.array([h >> 32 for h, _ in members], dtype=np.int64)
-                step = np.array([(h >> 8) % 65521 + 1 for h, _ in members], dtype=np.int64)
+                hashes = np.array([h for h, _ in members], dtype=np.uint64)
                 start = 0
                 while True:
-                    tries = np.arange(start, start + 512, dtype=np.int64)[:, None]
-                    at = np.sort((high + tries * step) % n, axis=1)
-                    good = ~taken[at].any(axis=1) & (np.diff(at, axis=1) > 0).all(axis=1)
+                    tries = np.arange(start, start + 512, dtype=np.uint64)[:, None]
+                    at = np.sort(((hashes ^ (tries * np.uint64(SPREAD))) * np.uint64(SPREAD) >> np.uint64(32)) % np.uint64(n), axis=1)
+                    good = ~taken[at].any(axis=1) & (at[:, 1:] != at[:, :-1]).all(axis=1)
                     if good.any():
                         break
                     start += 512
                 d = start + int(np.argmax(good))
                 self.displace[g] = d
-                slots = ((high + d * step) % n).tolist()
+                slots = [self._slot(h, d) for h, _ in members]
             for slot, (_, key) in zip(slots, members, strict=True):
                 taken[slot] = True
                 self.keys[slot] = key
                 self.ids[slot] = ids[key]
 
+    def _slot(self, h: int, d: int) -> int:
+        return (((h ^ (d * SPREAD & MASK)) * SPREAD & MASK) >> 32) % self.n
+
     def get(self, key: bytes) -> int | None:
         """The id of ``key``, or None if it is no entry."""
         if not self.n:
             return None
         h = xxhash.xxh64_intdigest(key)
         d = self.displace[h % self.groups]
-        slot = -1 - d if d < 0 else ((h >> 32) + d * ((h >> 8) % 65521 + 1)) % self.n
+        slot = -1 - d if d < 0 else self._slot(h, d)
         return self.ids[slot] if self.keys[slot] == key else None
 
 
