@@ -61,7 +61,8 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     padded = np.zeros(-(-len(prints) // 64) * 64, np.uint64)
     padded[:len(prints)] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").reshape(-1, 64, 8).view(np.uint64)[:, :, 0]
+    planes = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(planes).view(np.uint64)[:, :, 0]
 
 
 def near_lanes(queries: np.ndarray, rows: np.ndarray, planes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
