@@ -14,13 +14,13 @@ column and runs three small plans:
 1. a window per ``(key, bucket)`` for the running value inside the bucket,
 2. one aggregate per ``(key, bucket)`` (partial aggregation runs map-side, so
    its shuffle carries one small row per key, bucket and task),
-3. a window over the per-bucket totals of each key (at most ``buckets + 2``
+3. a window over the per-bucket totals of each key (at most ``buckets``
    rows per key) for the exclusive prefix of earlier buckets,
 
 and joins the prefix back on ``(key, bucket)``; the join reuses the window's
-hash partitioning. Bucket bounds come from two approximate quantiles of the
-order column, and values beyond them fall into two clamped tail buckets, so
-outliers (such as clocks two years behind) cannot create unbounded buckets.
+hash partitioning. Bucket bounds are approximate quantiles of the order column, so
+every bucket holds about the same number of rows, and outliers (such as clocks two
+years behind) do not stretch the others.
 
 Supported operators are associative: ``count``, ``sum``, ``max``, ``min``,
 ``last`` (value of the latest row whose value is not null) and ``first``.
@@ -33,6 +33,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,21 +50,19 @@ def default_buckets(df: DataFrame) -> int:
     return max(64, 4 * shuffle_partitions(df.sparkSession))
 
 
-def bucket_bounds(df: DataFrame, col: str, buckets: int) -> tuple[int, int]:
-    """``(low, width)`` of equal-width buckets between two tail quantiles."""
-    tail = 1.0 / buckets
-    accuracy = max(10000, 10 * buckets)
-    q = df.agg(F.percentile_approx(F.col(col), [tail, 1.0 - tail], accuracy).alias("q")).first()
-    if q is None or q["q"] is None or q["q"][0] is None:
-        return 0, 1
-    lo, hi = int(q["q"][0]), int(q["q"][1])
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width
+def bucket_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
+    """Values that cut ``col`` into ``buckets`` ranges with about the same number of rows."""
+    steps = [i / buckets for i in range(1, buckets)]
+    q = df.agg(F.percentile_approx(F.col(col), steps, max(10000, 10 * buckets)).alias("q")).first()["q"]
+    return sorted({float(x) for x in q or []})
 
 
-def bucket_of(col: str, low: int, width: int, buckets: int) -> Column:
-    raw = F.floor((F.col(col) - F.lit(low)) / F.lit(width))
-    return F.least(F.greatest(raw, F.lit(-1)), F.lit(buckets)).cast("long")
+def with_bucket(df: DataFrame, col: str, bounds: Sequence[float], name: str = _B) -> DataFrame:
+    """``df`` with the number of the range that holds ``col``; it never falls as ``col`` grows."""
+    if not bounds:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=col, outputCol=name, handleInvalid="keep")
+    return cut.transform(df).withColumn(name, F.when(F.col(col).isNotNull(), F.col(name).cast("long")))
 
 
 def _local(op: str, expr: Column, order_struct: Column) -> Column:
@@ -115,21 +114,22 @@ def _combine(op: str, before: Column, local: Column) -> Column:
 
 def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Mapping[str, tuple[str, Column]],
                 keys: Sequence[str] = (), inclusive: bool = True,
-                buckets: int | None = None, bounds: tuple[int, int] | None = None,
+                buckets: int | None = None, bounds: Sequence[float] | None = None,
                 bounds_from: DataFrame | None = None) -> DataFrame:
     """Add one column per entry of ``aggs``: the running aggregate per ``keys``.
 
     ``order`` must be a unique total order within a key; its first column must be
     integral and is used for bucketing. ``inclusive`` includes the current row.
-    ``bounds`` may pass a precomputed ``(low, width)`` to skip the quantile job;
+    ``bounds`` may pass a precomputed cuts to skip the quantile job;
     ``bounds_from`` may name a cheaper frame holding the same order column (such as
     the raw table before copies are removed) to take the quantiles from. Bounds
     only balance the buckets; they never change the result.
     """
     buckets = buckets or default_buckets(df)
-    low, width = bounds or bucket_bounds(bounds_from if bounds_from is not None else df, order[0], buckets)
+    if bounds is None:
+        bounds = bucket_bounds(bounds_from if bounds_from is not None else df, order[0], buckets)
     keyed = bool(keys)
-    base = df.withColumn(_B, bucket_of(order[0], low, width, buckets))
+    base = with_bucket(df, order[0], bounds)
     if keyed:
         base = base.withColumn(_G, F.struct(*[F.col(k) for k in keys]))
     part = [_G, _B] if keyed else [_B]

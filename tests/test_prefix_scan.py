@@ -59,7 +59,7 @@ def test_prefix_scan_matches_loop(spark, op, inclusive, keyed):
 
 
 def test_prefix_scan_outliers_stay_bounded(spark):
-    # order values far outside the bulk fall into the two clamped tail buckets
+    # order values far outside the bulk share the first and last bucket
     rows = [("k", i, 1) for i in range(200)] + [("k", -10**12, 1), ("k", 10**12, 1)]
     df = spark.createDataFrame(rows, "k string, o long, v long")
     got = prefix_scan(df, ["o"], {"r": ("count", F.col("v"))}, keys=["k"], buckets=5)
@@ -69,15 +69,24 @@ def test_prefix_scan_outliers_stay_bounded(spark):
 
 def test_hot_key_spreads_over_buckets(spark):
     # a key holding a third of all rows, plus many small keys
-    from eventide.operators.prefix import bucket_bounds, bucket_of
+    from eventide.operators.prefix import bucket_bounds, with_bucket
 
     n = 30000
     df = spark.range(n).select(F.col("id").alias("o"),
                                F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string"))
                                .alias("k"))
-    low, width = bucket_bounds(df, "o", 32)
-    groups = df.groupBy("k", bucket_of("o", low, width, 32).alias("b")).count()
+    groups = with_bucket(df, "o", bucket_bounds(df, "o", 32), "b").groupBy("k", "b").count()
     hot = [r["count"] for r in groups.where("k = 'hot'").collect()]
     assert len(hot) >= 30 and max(hot) <= 2 * (n // 3) // 32
     counted = prefix_scan(df, ["o"], {"c": ("count", F.lit(1))}, keys=["k"], buckets=32)
     assert counted.where("k = 'hot'").agg(F.max("c")).first()[0] == n // 3
+
+
+def test_wrong_clocks_do_not_stretch_buckets(spark):
+    from eventide.operators.prefix import bucket_bounds, with_bucket
+
+    n, years = 100_000, 2 * 365 * 86_400_000
+    ts = F.col("id") * 1000 - F.when(F.col("id") % 2000 == 0, years).otherwise(0)
+    df = spark.range(n).select(ts.alias("ts"))
+    sizes = with_bucket(df, "ts", bucket_bounds(df, "ts", 8000), "b").groupBy("b").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 3 * n / 8000
