@@ -8,9 +8,6 @@
   its own position (a temporal or broadcast-state lookup). Facts and versions are
   unioned and a ``prefix_scan`` carries the latest version forward; no pairs are
   formed at all.
-* ``lookup_join``   - enrichment with a dimension table; the dimension is broadcast
-  only when its measured size is under a limit, else a shuffle join is used
-  (adaptive execution splits skewed keys).
 * ``cogroup_apply`` - hand both sides' rows of a key to one pandas function.
 """
 
@@ -24,9 +21,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators.prefix import prefix_scan
 
-# Largest dimension (in rows, after projection) that is shipped to every task.
-BROADCAST_LIMIT_ROWS = 2_000_000
-
 
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t: str, right_t: str,
                   lower: int, upper: int, how: str = "inner") -> DataFrame:
@@ -86,17 +80,6 @@ def asof_latest(facts: DataFrame, versions: DataFrame, keys: Sequence[str], posi
     return scanned.where(F.col("_ev_kind") == 1).select(*fact_cols, out)
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-                limit_rows: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
-    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when it is counted small.
-
-    The count runs over the projected, filtered dimension (a cheap job). Above the
-    limit a shuffle join is planned and adaptive execution splits skewed keys.
-    """
-    small = dim.limit(limit_rows + 1).count() <= limit_rows
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
-
-
 def cogroup_apply(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Call ``fn(left_rows, right_rows)`` once per key present on either side."""

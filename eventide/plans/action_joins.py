@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide import tables
 from eventide.functions.time import ms_ts
-from eventide.operators.joins import cogroup_apply, interval_join, lookup_join
+from eventide.operators.joins import cogroup_apply, interval_join
 from eventide.operators.windows import tumble
 
 SECOND = 1000
@@ -148,7 +148,7 @@ def lookup_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions enriched with the stored profile of their guid; actions without one are dropped."""
     acts = tables.app_events(spark, data_dir, ["guid", "event_id", "ts_ms"])
     users = tables.read(spark, data_dir, "user_profiles", ["guid", "name", "gender", "city"])
-    return lookup_join(acts, users, "guid").select("record_id", "guid", "event_id", "ts_ms", "name", "gender", "city")
+    return acts.join(users, "guid").select("record_id", "guid", "event_id", "ts_ms", "name", "gender", "city")
 
 
 _SIDES_SQL = """

@@ -129,31 +129,6 @@ def test_streaming_window_counts_equal_batch_after_closing_row(spark, scratch):
     assert_same_rows(spark_rows(got, cols), spark_rows(want_all, cols))
 
 
-def test_lookup_broadcasts_only_under_the_counted_limit(spark):
-    import contextlib
-    import io
-
-    from eventide.operators.joins import lookup_join
-
-    facts = spark.range(0, 2000).withColumnRenamed("id", "k")
-    dim = spark.range(0, 100).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plans = []
-        for limit in (1000, 10):
-            buf = io.StringIO()
-            joined = lookup_join(facts, dim, "k", limit_rows=limit)
-            with contextlib.redirect_stdout(buf):
-                joined.explain()
-            plans.append(buf.getvalue())
-            assert joined.count() == 100
-        assert "BroadcastHashJoin" in plans[0]
-        assert "BroadcastHashJoin" not in plans[1] and "SortMergeJoin" in plans[1]
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-
-
 def test_streaming_sessions_equal_batch_sessions(spark, scratch):
     from eventide.plans.actions import guid_sessions
     from eventide.streaming.files import write_file_stream
