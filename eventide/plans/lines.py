@@ -235,5 +235,5 @@ WITH f AS (SELECT line_id,
                   json_extract(j, '$.friends') AS fr FROM ({_JSON_SQL}) WHERE json_type(j, '$.friends') = 'ARRAY')
 SELECT line_id, id, i::INTEGER AS pos, json_extract_string(fr, '$[' || (i - 1) || '].name') AS friend_name,
        json_extract_string(fr, '$[' || (i - 1) || '].info.addr') AS addr
-FROM f, range(1, 64) r(i) WHERE i <= json_array_length(fr)
+FROM (SELECT *, unnest(range(1, json_array_length(fr)::BIGINT + 1)) AS i FROM f)
 """

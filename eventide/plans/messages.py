@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import tables
-from eventide.functions.time import ms_ts
+from eventide.functions.time import ms_ts, utc_day, utc_hour
 from eventide.session import work_dir
 from eventide.sinks.files import mark_partitions_done, write_partitioned
 from eventide.sources.broker import decode_json, headers_map, is_json_object, utf8
@@ -53,7 +53,7 @@ def app_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """``app-log`` messages with a ``_ok`` flag (a JSON object with guid and eventTs)."""
     recs = tables.broker_records(spark, data_dir, APP_LOG, ["value", "partition", "offset"])
     text = utf8("value")
-    e = F.from_json(text, APP_LOG_SCHEMA)
+    e = decode_json(text, APP_LOG_SCHEMA)
     ok = F.col("value").isNotNull() & is_json_object(text) & e["guid"].isNotNull() & e["eventTs"].isNotNull()
     return recs.select("partition", "offset", "value", F.coalesce(ok, F.lit(False)).alias("_ok"),
                        e["guid"].alias("guid"), e["sessionId"].alias("session_id"), e["eventId"].alias("event_id"),
@@ -87,11 +87,10 @@ def partitioned_event_files(spark: SparkSession, data_dir: str, target: str | No
     events.where(~F.col("_ok")).select("partition", "offset", "value").write.mode("append").parquet(quarantine)
     good = events.where("_ok").select(
         "guid", "session_id", "event_id", "event_ts", "properties",
-        F.date_format("event_ts", "yyyy-MM-dd").alias("dt"), F.date_format("event_ts", "HH").alias("hour"))
+        utc_day(F.col("event_ts")).alias("dt"), utc_hour(F.col("event_ts")).alias("hour"))
     write_partitioned(good, target, ["dt", "hour"], "json")
-    written = spark.read.schema(PARTITIONED_SCHEMA).json(target)
-    mark_partitions_done(spark, target, written.select("dt", "hour").distinct())
-    return written
+    mark_partitions_done(spark, target, ["dt", "hour"])
+    return spark.read.schema(PARTITIONED_SCHEMA).json(target)
 
 
 KEYED_MESSAGE_DECODE_SQL = """

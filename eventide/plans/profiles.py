@@ -141,14 +141,14 @@ SELECT guid, gender, b.guid AS best_guid, b.name AS best_name, b.fc::INTEGER AS
 GENDER_MEAN_AGE_SQL = "SELECT gender, count(*) AS users, avg(age) AS avg_age FROM user_profiles GROUP BY gender"
 
 PROFILE_TAGS_UNNEST_SQL = """
-SELECT guid, i::INTEGER AS pos, tags[i] AS tag FROM user_profiles, range(1, 64) r(i) WHERE i <= len(tags)
+SELECT guid, generate_subscripts(tags, 1)::INTEGER AS pos, unnest(tags) AS tag FROM user_profiles
 """
 
 PHONE_NUMBER_PARTS_SQL = """
 WITH s AS (SELECT guid, phone_numbers AS p, regexp_replace(phone_numbers, ',+$', '') AS t FROM user_profiles),
 a AS (SELECT guid, CASE WHEN p IS NULL OR t = '' THEN [] ELSE string_split(t, ',') END AS parts FROM s)
-SELECT guid, i::INTEGER AS pos, parts[i] AS part, length(parts[i])::INTEGER AS length
-FROM a, range(1, 64) r(i) WHERE i <= len(parts)
+SELECT guid, pos, part, length(part)::INTEGER AS length
+FROM (SELECT guid, generate_subscripts(parts, 1)::INTEGER AS pos, unnest(parts) AS part FROM a)
 UNION ALL
 SELECT guid, NULL, NULL, NULL FROM a WHERE len(parts) = 0
 """

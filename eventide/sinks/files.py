@@ -8,6 +8,7 @@ the Hadoop file system of the target path, so they work on any shared store.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,29 +89,21 @@ def write_partitioned(df: DataFrame, target: str, partition_by: Sequence[str], f
     w.format(fmt).save(target)
 
 
-def mark_partitions_done(spark: SparkSession, target: str, partitions: DataFrame, marker: str = "_SUCCESS",
+def mark_partitions_done(spark: SparkSession, target: str, partition_by: Sequence[str], marker: str = "_SUCCESS",
                          threads: int = 16) -> int:
-    """Write an empty ``marker`` file into each partition folder listed in ``partitions``.
+    """Write an empty ``marker`` file into each partition folder of ``target`` that has none yet.
 
-    ``partitions`` holds the distinct partition values (a small table: one row per
-    folder, bounded by the partitioning, not the data). The markers are independent
-    metadata writes, issued from a few driver threads. Returns the number written.
+    The folders are listed, not derived from the rows. The markers are independent metadata
+    writes, issued from a few driver threads. Returns the number of folders.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    jvm, pattern, fs = _fs(spark, "/".join([target, *[f"{c}=*" for c in partition_by]]))
+    folders = [st.getPath() for st in fs.globStatus(pattern) or []]
 
-    cols = partitions.columns
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    rels = ["/".join(f"{c}={row[c]}" for c in cols) for row in partitions.distinct().toLocalIterator()]
-    if not rels:
-        return 0
-    fs = jvm.org.apache.hadoop.fs.Path(target).getFileSystem(conf)
-
-    def touch(rel: str) -> None:
-        path = jvm.org.apache.hadoop.fs.Path(f"{target}/{rel}/{marker}")
+    def touch(folder) -> None:
+        path = jvm.org.apache.hadoop.fs.Path(folder, marker)
         if not fs.exists(path):
             fs.create(path, False).close()
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(touch, rels))
-    return len(rels)
+        list(pool.map(touch, folders))
+    return len(folders)

@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def utf8(col: str | Column) -> Column:
@@ -26,12 +27,35 @@ def utf8(col: str | Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a valid JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(text).isNotNull()
+    # as the only element of an array, so that text after the object is an error
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(alone) == 1), F.lit(False))
+
+
+def text_fields(schema: StructType, above: str = "") -> list[str]:
+    """Dotted names of the text fields of a struct and of the structs in it."""
+    names = []
+    for f in schema.fields:
+        if isinstance(f.dataType, StructType):
+            names += text_fields(f.dataType, f"{above}{f.name}.")
+        elif isinstance(f.dataType, StringType):
+            names.append(above + f.name)
+    return names
 
 
 def decode_json(text: Column, schema: str) -> Column:
-    """Struct parsed from JSON text; null when the text is not a JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    """Struct parsed from JSON text; null when the text is not a JSON object.
+
+    A number, boolean, array or object in a text field gives null, like any other wrong type.
+    """
+    parsed, value = F.from_json(text, schema), F.try_parse_json(text)
+    for name in text_fields(StructType.fromDDL(schema)):
+        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+        field = parsed
+        for part in name.split("."):
+            field = field[part]
+        parsed = parsed.withField(name, F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", field))
+    return F.when(is_json_object(text), parsed)
 
 
 def headers_map(headers: str = "headers") -> Column:
@@ -64,7 +88,7 @@ def upsert_table(records: DataFrame, key_schema: str, key_field: str, value_sche
     parsed = usable.select(
         F.from_json(utf8("key"), key_schema)[key_field].alias(key_field),
         F.col("offset"),
-        F.when(F.col("value").isNotNull(), F.from_json(value_text, value_schema)).alias("v"))
+        decode_json(value_text, value_schema).alias("v"))
     latest = (parsed.groupBy(key_field)
                     .agg(F.max_by(F.struct("offset", "v"), F.col("offset")).alias("m")))
     live = latest.where(F.col("m.v").isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 # An integer field: optional minus sign and digits, no blanks.
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"\A-?[0-9]+\z"
 
 
 def words(line: Column) -> Column:
@@ -51,7 +51,7 @@ def quoted_csv(df: DataFrame, line: str, names: Sequence[str], types: dict[str,
                null_value: str = "\\N", comment: str = "#", valid: str = "_valid") -> DataFrame:
     """Parse CSV lines with a custom quote character, comment lines and a null literal.
 
-    Field values come from ``from_csv``; the field count is taken after removing
+    Field values come from ``from_csv``; an empty field is empty text, only the null literal is null. The field count is taken after removing
     quoted sections, so a quoted comma does not split a field. Comment lines and
     rows of the wrong width or with non-integer typed fields are invalid.
     """
@@ -59,12 +59,11 @@ def quoted_csv(df: DataFrame, line: str, names: Sequence[str], types: dict[str,
     unquoted = F.regexp_replace(F.col(line), f"{q}[^{q}]*{q}", "Q")
     width_ok = F.size(F.split(unquoted, ",", -1)) == len(names)
     schema = ", ".join(f"{n} string" for n in names)
-    parsed = F.from_csv(F.col(line), schema, {"quote": quote, "nullValue": null_value, "escape": "\u0000",
-                                                "mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col(line), schema, {"quote": quote, "escape": "\u0000", "mode": "PERMISSIVE"})
     ok = ~F.col(line).startswith(comment) & width_ok
     cols = []
     for n in names:
-        text = parsed[n]
+        text = F.nullif(F.coalesce(parsed[n], F.lit("")), F.lit(null_value))
         if n in types:
             ok = ok & (text.isNull() | is_integer(text, types[n]))
             cols.append(text.try_cast(types[n]).alias(n))
