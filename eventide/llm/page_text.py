@@ -94,10 +94,10 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url", text: str
             yield pa.array([blocks_of(h.as_py() or "") for h in batch], kind)
 
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
-    parsed = stored(pages.withColumn("_host", host).withColumn("_page", F.xxhash64(html))
-                    .withColumn("_blocks", parse(F.col(html))).drop(html), "page-blocks")
-    # copies of a page count once
-    contents = (parsed.select("_host", "_page", F.explode("_blocks").alias("b"))
+    parsed = stored(pages.withColumn("_host", host).withColumn("_blocks", parse(F.col(html))).drop(html), "page-blocks")
+    # copies of a page count once, also if their scripts, named adverts or attributes differ
+    page = F.xxhash64(F.transform("_blocks", lambda b: b["text"])).alias("_page")
+    contents = (parsed.select("_host", page, F.explode("_blocks").alias("b"))
                 .select("_host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("content"), "_page").distinct()
                 .groupBy("_host", "path", "content").agg(F.count("*").alias("n")))
     nodes = contents.groupBy("_host", "path").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("same"))

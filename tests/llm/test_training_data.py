@@ -65,6 +65,15 @@ def test_repeated_notices_leave_the_page(spark):
     assert got == {i: f"Own & {i} text" for i in range(8)} | {9: ""}
 
 
+def test_copies_with_other_scripts_are_one_page(spark):
+    article = "<h1>Title</h1>" + "".join(f"<p>Paragraph {k}</p>" for k in range(5))
+    rows = [(i, "http://h.example/x", f"<body><script>id = {i}</script><div data-visit='{i}'>{article}</div>") for i in range(1000)]
+    rows += [(i, "http://h.example/y", f"<body><div><h1>Title {i}</h1><p>Other {i}</p></div>") for i in range(1000, 1100)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "\n".join(["Title", *[f"Paragraph {k}" for k in range(5)]])
+    assert got == {i: whole for i in range(1000)} | {i: f"Title {i}\nOther {i}" for i in range(1000, 1100)}
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [1.0, float("nan")]), (5, [0.0, 1.0])]
     found = permutation_index.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
