@@ -4,7 +4,8 @@ The pages of a host are merged into one tree: a node is the path of tags and cla
 is the entropy of its contents over the host's different pages. Menus and notices say the same on every
 page and score near 0; articles differ and score near 1. Unimportant branches are removed from each
 page. Elements whose tag or class names their role (navigation, adverts, forms) go at once, as a host
-with few pages gives no evidence.
+with few pages gives no evidence. A class can also name the layout of what it wraps ("sidebar-left"), so an
+element that holds the article stays.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 
 from eventide.llm.storage import stored
 
-ASIDE_TAGS = frozenset("head script style noscript template nav header footer aside form button select textarea iframe "
+ASIDE_TAGS = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe "
                        "svg dialog".split())
 ASIDE_NAMES = regex.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo|banner|cookies?|consent|notice|popup|sidebar|menu|"
                             r"nav\w*|breadcrumbs?|header|footer|comments?|share|social|related|newsletter)(?:$|[\s_-])", regex.I)
+# "has-sidebar" or "page-with-header" tell of the layout
+LAYOUT_NAMES = regex.compile(r"(?<!\S)(?:\S*[_-])?(?:has|no|with|without)[_-]\S*", regex.I)
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong "
                    "strike sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,46 +35,65 @@ MIN_IMPORTANCE = 0.2
 
 
 class Blocks(HTMLParser):
-    """Collects (path, text) for each block outside of elements that are named as an aside."""
+    """Collects (path, text) for each block outside of elements that are an aside by tag or name."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, aside
-        self.found: list[tuple[str, str]] = []
-        self.parts: list[str] = []
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, aside by tag, elements around it named as asides
+        self.blocks: list[tuple[str, list[tuple[str, tuple[int, ...]]]]] = []
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
+        self.named = 0
+        self.wrappers: set[int] = set()  # named elements that hold the article
+        self.article_seen = False
 
     def flush(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.found.append((next((p for t, p, _ in reversed(self.open) if t not in INLINE), ""), text))
+        if self.parts:
+            self.blocks.append((next((o[1] for o in reversed(self.open) if o[0] not in INLINE), ""), self.parts))
         self.parts = []
 
+    def found(self) -> Iterator[tuple[str, str]]:
+        for path, parts in self.blocks:
+            text = " ".join("".join(t for t, names in parts if self.wrappers.issuperset(names)).split())
+            if text:
+                yield path, text
+
+    def close_last(self, tag: str) -> None:
+        tags = [o[0] for o in self.open]
+        if tag in tags:
+            del self.open[len(tags) - 1 - tags[::-1].index(tag):]
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.flush()
-            tags = [t for t, _, _ in self.open]
-            if "p" in tags:  # a new block ends an open paragraph
-                del self.open[len(tags) - 1 - tags[::-1].index("p"):]
+        if tag == "body" or (tag not in IN_HEAD and self.open and self.open[-1][0] == "head"):
+            self.close_last("head")  # its end tag may be left out
+        if tag not in INLINE:
+            self.close_last("p")  # a new block ends an open paragraph
         elif tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", ()))
         if tag in EMPTY:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        above = self.open[-1] if self.open else ("", "", False)
-        named = tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names))
-        self.open.append((tag, f"{above[1]}/{tag}.{names}" if tag not in INLINE else above[1],
-                          above[2] or tag in ASIDE_TAGS or named))
+        _, path, aside, around = self.open[-1] if self.open else ("", "", False, ())
+        if not aside and (tag in ("main", "h1") or (tag == "article" and not self.article_seen)):
+            self.wrappers.update(around)  # later articles can be comments or teasers
+        self.article_seen |= tag == "article" and not aside
+        if (tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names)
+                and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))):
+            self.named += 1
+            around = (*around, self.named)
+        self.open.append((tag, f"{path}/{tag}.{names}" if tag not in INLINE else path, aside or tag in ASIDE_TAGS, around))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
-        tags = [t for t, _, _ in self.open]
-        if tag in tags:
-            del self.open[len(tags) - 1 - tags[::-1].index(tag):]
+        self.close_last(tag)
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_last("head")
         if not (self.open and self.open[-1][2]):
-            self.parts.append(data)
+            self.parts.append((data, self.open[-1][3] if self.open else ()))
 
 
 def blocks_of(html: str) -> list[dict]:
@@ -78,7 +101,7 @@ def blocks_of(html: str) -> list[dict]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return [{"path": p, "text": t} for p, t in parser.found]
+    return [{"path": p, "text": t} for p, t in parser.found()]
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url", text: str = "text") -> DataFrame:

@@ -74,6 +74,19 @@ def test_copies_with_other_scripts_are_one_page(spark):
     assert got == {i: whole for i in range(1000)} | {i: f"Title {i}\nOther {i}" for i in range(1000, 1100)}
 
 
+def test_layout_names_and_open_heads_keep_the_article():
+    def text(html):
+        return [b["text"] for b in page_text.blocks_of(html)]
+
+    article = "<div class='ad'>Buy</div><article><h1>Title</h1><p>Text</p></article>"
+    for name in ("site has-sidebar", "no-sidebar", "page-with-header", "sidebar-left"):
+        assert text(f"<body><div class='{name}'><p>Before</p>{article}</div></body>") == ["Before", "Title", "Text"]
+    assert text("<body><div class='no-sidebar'><p>Text</p></div><div class='sidebar'><p>Links</p></div>") == ["Text"]
+    assert text(f"<body>{article}<div class='comments'><article>Me too</article></div>") == ["Title", "Text"]
+    for start in ("<body>", "", "<noscript><img src='x'></noscript><meta name='a'><body>"):
+        assert text(f"<html><head><title>Name</title>{start}{article}") == ["Title", "Text"]
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [1.0, float("nan")]), (5, [0.0, 1.0])]
     found = permutation_index.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
