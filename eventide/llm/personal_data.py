@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern. These
 values are then the protected entities of an information-theoretic pass over the corpus: a term
-that often stands beside one entity, and seldom anywhere else, reveals the entity even where
-the value itself is removed. The probability of the entity given the term is estimated from
-co-occurrence counts; terms above a threshold are spans of kind ``term``.
+that often shares a document with one entity, and seldom stands anywhere else, reveals the entity even
+where the value itself is removed. The probability of the entity given the term is estimated from
+co-occurrence counts; terms that raise it above a threshold are spans of kind ``term``.
 
 Everything here is a Spark expression or join; no Python runs on the executors.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.fingerprints import word_pairs
 from eventide.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -28,9 +29,8 @@ PATTERNS = {
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 MARK = "\x01"
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
-WINDOW = 40  # characters beside a value in which its context terms stand
-MIN_CONTEXTS = 3  # different surroundings in which a term must stand beside the same value
-MIN_DISCLOSURE = 0.5  # probability of the entity, given the term, from which the term is removed
+MIN_DISCLOSURE = 0.5  # a term is removed if knowing it raises the probability of an entity by this much
+COPY_KEYS = 4  # near copies agree in at least one of these keys, other texts seldom in any
 
 
 def marked_spans(text: Column, pattern: Column, rank: int) -> Column:
@@ -76,34 +76,46 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
 
 
-def disclosing_terms(texts: DataFrame, min_contexts: int = MIN_CONTEXTS,
-                     min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
+def disclosing_terms(texts: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """Terms (term) that reveal an entity, from rows (text, spans).
 
-    A term counts once for each different surrounding of a value, so copies of a document add
-    nothing. Its disclosure is the share of the documents with the term in which it stands
-    beside that value.
+    The share of the documents with the term that also hold the entity is smoothed by one document in which the
+    entity is as likely as anywhere. Near copies weigh as one document: their words are all alike, so
+    they would seem to reveal whatever value they hold. With the default limit one document is thus no evidence, two are.
     """
-    span = F.col("span")
-    before = F.substring("text", F.greatest(span["start"] - WINDOW, F.lit(0)) + 1, F.least(span["start"], F.lit(WINDOW)))
-    after = F.substring("text", span["end"] + 1, F.lit(WINDOW))
-    # words cut by the edge of the window are left out
-    beside = F.concat_ws(" ", F.when(span["start"] > WINDOW, F.regexp_replace(before, r"^\S*", "")).otherwise(before),
-                         F.when(F.char_length(after) == WINDOW, F.regexp_replace(after, r"\S*$", "")).otherwise(after))
-    near = (texts.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-            .select(F.xxhash64(span["value"]).alias("entity"), beside.alias("beside")).distinct()
-            .select("entity", F.explode(terms(F.col("beside"))).alias("term")).where(F.length("term") >= 3)
-            .groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts)
-            .groupBy("term").agg(F.max("together").alias("together")))
-    near = stored(near, "context-terms")
-    # a word of the corpus is dropped at once unless it is a context term
-    everywhere = (texts.select(F.explode(terms(F.col("text"))).alias("term")).join(near.select("term"), "term", "left_semi")
-                  .groupBy("term").agg(F.count("*").alias("documents")))
-    return (near.join(everywhere, "term").where(F.col("together") >= min_disclosure * F.col("documents"))
-            .select("term"))
-
-
-def with_spans(docs: DataFrame, text: str = "text", spans: str = "spans", min_contexts: int = MIN_CONTEXTS,
+    keys = [f"copy{k}" for k in range(COPY_KEYS)]
+    different = F.least(*[F.count_distinct(k) for k in keys])
+    total = texts.count()
+
+    def smallest_hash(k: int) -> Column:
+        return F.array_min(F.transform(word_pairs(F.col("text")), lambda pair: F.xxhash64(pair, F.lit(k))))
+
+    # the words of a value itself say nothing about its surroundings
+    outside = F.regexp_replace(sanitised(F.col("text"), F.col("spans")), f"<(?:{'|'.join(KINDS)})>", " ")
+    holders = stored(texts.where(F.size("spans") > 0).select(
+        F.monotonically_increasing_id().alias("id"), terms(outside).alias("terms"),
+        F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"]))).alias("entities"),
+        *[smallest_hash(k).alias(name) for k, name in enumerate(keys)]), "entity-documents")
+    usual = F.col("holders") / F.lit(max(total, 1))
+    # entities that no term could reveal, however rare it is, are left out
+    entities = (holders.select(F.explode("entities").alias("entity"), *keys).groupBy("entity")
+                .agg(F.count("*").alias("holders"), different.alias("different"))
+                .where(F.col("different") * (1 - min_disclosure - usual) >= min_disclosure).select("entity", "holders"))
+    held = stored(holders.select("id", F.explode("entities").alias("entity")).join(entities, "entity"), "shared-entities")
+    # so are terms in too many documents for any entity they share one with
+    near = stored(holders.select("id", "terms").join(held.groupBy("id").agg(F.max("holders").alias("most")), "id")
+                  .select("most", F.explode("terms").alias("term")).where("term <> ''")
+                  .groupBy("term").agg(F.max("most").alias("most")), "context-terms")
+    rare = stored(texts.select(F.explode(terms(F.col("text"))).alias("term")).join(near, "term")
+                  .groupBy("term", "most").agg(F.count("*").alias("documents"))
+                  .where(F.col("documents") * min_disclosure <= F.col("most")).select("term", "documents"), "rare-terms")
+    together = (holders.select("id", *keys, F.explode("terms").alias("term")).join(rare, "term").join(held, "id")
+                .groupBy("entity", "term", "holders", "documents").agg(F.count("*").alias("both"), different.alias("different")))
+    seen = F.col("different") * F.col("documents") / F.col("both")  # documents with the term, copies weighing as one
+    return together.where((F.col("different") + usual) / (seen + 1) - usual >= min_disclosure).select("term").distinct()
+
+
+def with_spans(docs: DataFrame, text: str = "text", spans: str = "spans",
                min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """``docs`` with a column ``spans``: array of (start, rank, end, value), sorted by start and kind.
 
@@ -112,7 +124,7 @@ def with_spans(docs: DataFrame, text: str = "text", spans: str = "spans", min_co
     """
     body = F.coalesce(F.col(text), F.lit(""))
     source = docs.select(body.alias("text"), pattern_spans(body).alias("spans"))
-    revealing = stored(disclosing_terms(source, min_contexts, min_disclosure), "disclosing-terms")
+    revealing = stored(disclosing_terms(source, min_disclosure), "disclosing-terms")
     # equal texts have equal terms, so the text's hash is the key
     key = F.struct(F.xxhash64(body).alias("h"), F.length(body).alias("n"))
     per_text = stored(docs.select(key.alias("_text_key"), F.explode(terms(body)).alias("term"))

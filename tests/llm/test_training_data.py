@@ -40,6 +40,21 @@ def test_personal_data_is_replaced(spark):
     assert got == {1: "é mail <email>, ip <ip> or 10.0.0.999", 2: None, 3: "clean"}
 
 
+def test_terms_that_reveal_a_value(spark):
+    def prose(i, n=30):  # made-up words, others in each text
+        return " ".join("q" + "".join(chr(97 + int(d)) for d in str(i * 1000 + k)) for k in range(n))
+
+    # made-up people and addresses; the second address is only in near copies, the third in one text
+    texts = [f"{prose(i)} Zwicky wrote. {prose(i + 50)} the list: fz@mail.example.org" for i in (1, 2)]
+    texts += [f"{prose(3, 200)} Quimby the clerk, cq@mail.example.org {end}" for end in ("one", "two", "six")]
+    texts += [f"{prose(4)} Oswald the smith, os@mail.example.org"] + [f"{prose(i)} the end" for i in range(5, 25)]
+    rows = [(i, t, "a") for i, t in enumerate(texts)]
+    docs = personal_data.with_spans(spark.createDataFrame(rows, DOCS)).select("doc_id", F.explode("spans").alias("s"))
+    found = {(r.doc_id, r.s.value) for r in docs.where("s.rank = 4").collect()}
+    assert {(0, "Zwicky"), (1, "Zwicky")} <= found
+    assert {v for _, v in found} <= {"Zwicky", "wrote", "list"}
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.share_out({"a": 10, "b": 90, "c": 100}, {"a": 5, "b": 2, "c": 1}) == {
         "a": 30.0, "b": 170 * 2 / 3, "c": 170 / 3}
