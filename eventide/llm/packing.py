@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,49 +26,47 @@ from eventide.llm.storage import stored
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 CHUNK = 25_000  # pieces of one length that are numbered together
-REMEMBERED = 500_000  # words whose ids a worker keeps
+REMEMBERED = 400_000  # words whose ids a worker keeps
+WORD_END = r"([a-z0-9à-öø-ÿ])([!-&(-/:-@\[-`{-~])"  # the tokenizer always cuts here; an apostrophe can belong to a word
 TEXTS_AT_ONCE = 1_000
 
 
 class WordTokenizer:
-    """Ids of texts by a tokenizer that never joins words across white space.
+    """Ids of texts by a tokenizer that lower-cases and never joins words across white space.
 
     Each different word is encoded once and remembered, which is many times faster than encoding running text.
     """
 
     def __init__(self, spec: str):
-        self.spec = spec
-        self._start()
-
-    def _start(self) -> None:
-        self.tokenizer = Tokenizer.from_str(self.spec)
+        self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def __getstate__(self):
-        return self.spec
-
-    def __setstate__(self, state):
-        self.spec = state
-        self._start()
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts end to end, and where each text starts and the last one ends."""
-        lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        copied = texts.take(pa.array(np.arange(len(texts))))  # ascii_lower misreads slices
+        plain = pc.ascii_lower(copied.cast(pa.large_string()).fill_null(""))
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, WORD_END, r"\1 \2"))
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
-        self.known.update(zip(new, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-        each = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(flat))
-        at = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        fresh = {w: np.array(e.ids, "<u4").tobytes()
+                 for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
+        ids = [self.known.get(w) or fresh.get(w, b"") for w in words]
+        if len(self.known) < REMEMBERED:  # common words come early
+            self.known |= fresh
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        each = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        at = coded.indices
+        ends = np.concatenate([[0], np.cumsum(sizes[at.to_numpy()])])
         starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        return each.take(pa.array(at)).flatten().to_numpy(), ends[starts]
+        return each.take(at).flatten().to_numpy(), ends[starts]
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(spec: str) -> WordTokenizer:
+    """One tokenizer for each worker process, whatever the number of tasks and jobs."""
+    return WordTokenizer(spec)
 
 
 def token_pieces(docs: DataFrame, spec: str, capacity: int = 2048, separator: int = 0, doc_id: str = "doc_id",
@@ -79,13 +77,13 @@ def token_pieces(docs: DataFrame, spec: str, capacity: int = 2048, separator: in
     little-endian unsigned 32-bit numbers. Only longer documents are cut. Null and empty texts give the separator
     alone. ``spec`` is the JSON of the tokenizer. Other columns of ``docs`` are not read.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(WordTokenizer(spec))
+    sent = docs.sparkSession.sparkContext.broadcast(spec)
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, TEXTS_AT_ONCE) for i in range(0, whole.num_rows, TEXTS_AT_ONCE)):
-                ids, ends = tokenizer.value.encode(batch.column(1))
+                ids, ends = tokenizer_of(sent.value).encode(batch.column(1))
                 ids = np.insert(ids, ends[1:], separator).astype("<u4")
                 sizes = np.diff(ends) + 1
                 first = np.cumsum(sizes) - sizes

@@ -32,7 +32,7 @@ def test_ids_equal_those_of_whole_texts(spec):
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.one_of(st.none(), st.text(), st.lists(st.one_of(odd, st.text(max_size=3)), max_size=12).map("".join)), max_size=5))
     def check(texts):
-        ids, ends = words.encode(pa.array(texts, pa.string()))
+        ids, ends = words.encode(pa.array(["Éa. ", *texts], pa.string()).slice(1))
         assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [reference(t) for t in texts]
 
     check()
