@@ -104,24 +104,30 @@ def text_failures(texts: pa.Array, min_words: int, min_distinct: int, max_capita
     return out
 
 
-def failed_filters(docs: DataFrame, part: str, marks: Mapping[str, Column], min_words: int = 100, min_distinct: int = 80,
-                   max_capitals: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """How many rows of ``docs`` fail which filters: columns part, A to E (boolean), the marks, and n.
+def judged_texts(docs: DataFrame, min_words: int = 100, min_distinct: int = 80, max_capitals: int = 10, text: str = "text") -> DataFrame:
+    """``docs`` with two facts in place of the text: ``text_md5``, and ``fails`` for the filters A to D.
 
     A: fewer than ``min_words`` words; B: fewer different words than ``min_distinct`` percent; C: more capitals A-Z than
-    ``max_capitals`` percent of the characters; D: holds one of ``#$%&*|``; E: a row with a smaller id has the
-    same text. Null texts are empty ones. Rows with a null id never fail E.
-
-    Copies of a text are summed up before they meet in one place, so a text that a third of the rows share is no hot group.
+    ``max_capitals`` percent of the characters; D: holds one of ``#$%&*|``. Null texts are empty ones.
     """
     @F.arrow_udf("int")
     def failures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array(text_failures(batch, min_words, min_distinct, max_capitals), pa.int32())
 
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (text.lower(), "text_md5", "fails")]
+    return docs.select(*others, F.md5(F.coalesce(text, F.lit(""))).alias("text_md5"), failures(F.col(text)).alias("fails"))
+
+
+def failed_filters(judged: DataFrame, part: str, marks: Mapping[str, Column], doc_id: str = "doc_id") -> DataFrame:
+    """How many of the ``judged_texts`` fail which filters: columns part, A to E (boolean), the marks, and n.
+
+    E fails rows whose text also stands under a smaller id; rows with a null id never fail it. Copies of a text are summed up
+    before they meet in one place, so a text that a third of the rows share is no hot group.
+    """
     facts = ["text_md5", "fails", "part", *marks]
-    rows = docs.select(F.col(doc_id).alias("id"), F.md5(F.coalesce(text, F.lit(""))).alias("text_md5"), failures(F.col(text)).alias("fails"),
-                       F.col(part).alias("part"), *[F.coalesce(c, F.lit(False)).alias(m) for m, c in marks.items()])
+    rows = judged.select(F.col(doc_id).alias("id"), "text_md5", "fails", F.col(part).alias("part"),
+                         *[F.coalesce(c, F.lit(False)).alias(m) for m, c in marks.items()])
     by_id = rows.groupBy("id", *facts).agg(F.count("*").alias("n"))
     groups = by_id.groupBy(*facts).agg(
         F.sum("n").alias("n"), F.min("id").alias("low"), F.min_by("n", "id").alias("n_low"),
@@ -138,5 +144,5 @@ def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    failed = failed_filters(docs.join(marked, "doc_id", "left"), "lang", {"good": F.col("good"), "toxic": F.col("toxic")})
-    return audit(failed, "ABCDE", count="n", marks=["good", "toxic"])
+    judged = judged_texts(docs).join(marked, "doc_id", "left")  # after the texts are gone
+    return audit(failed_filters(judged, "lang", {"good": F.col("good"), "toxic": F.col("toxic")}), "ABCDE", count="n", marks=["good", "toxic"])

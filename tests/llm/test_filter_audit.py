@@ -34,8 +34,8 @@ def test_all_orders_equal_filters_applied_in_turn(spark):
     rows = [(rng.choice([None, *range(150)]), rng.choice(texts), rng.choice(["en", "de", None]), rng.choice([True, False, None]), 0)
             for _ in range(400)]
     rows += [(1_000 + i, "the same text in many rows", "en", True, 0) for i in range(300)]
-    got = filter_audit.audit(filter_audit.failed_filters(
-        spark.createDataFrame(rows, DOCS), "lang", {"good": F.col("good")}, min_words=4), "ABCDE", count="n", marks=["good"])
+    judged = filter_audit.judged_texts(spark.createDataFrame(rows, DOCS), min_words=4)
+    got = filter_audit.audit(filter_audit.failed_filters(judged, "lang", {"good": F.col("good")}), "ABCDE", count="n", marks=["good"])
 
     first = {}
     for i, text, *_ in rows:
