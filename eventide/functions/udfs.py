@@ -29,14 +29,14 @@ def upper_text(s: pd.Series) -> pd.Series:
 class SplitParts:
     """Table function: one row ``(pos, part, length)`` per field of a separated string.
 
-    Trailing empty fields are dropped; leading and inner empty fields are kept.
+    Trailing empty fields are dropped; leading and inner empty fields are kept, and an empty text is one empty field.
     """
 
     def eval(self, text: str | None, sep: str = ","):
         if text is None:
             return
         parts = text.split(sep)
-        while parts and parts[-1] == "":
+        while text and parts and parts[-1] == "":
             parts.pop()
         for i, p in enumerate(parts, 1):
             yield i, p, len(p)
@@ -140,9 +140,9 @@ MEAN = Accumulator("rows long, n long, total double", "users long, avg_age doubl
 def java_split(text, sep: str = ","):
     """Split like a Java ``String.split``: trailing empty fields are dropped.
 
-    Leading and inner empty fields are kept; a string of separators only (or an
-    empty string) gives no fields.
+    Leading and inner empty fields are kept; a string of separators only gives no
+    fields, and an empty string one empty field.
     """
     stripped = F.regexp_replace(text, f"(?:{sep})+$", "")
-    return F.when(text.isNull(), F.lit(None)).when(stripped == "", F.array().cast("array<string>")) \
+    return F.when(text.isNull(), F.lit(None)).when((stripped == "") & (text != ""), F.array().cast("array<string>")) \
         .otherwise(F.split(stripped, sep, -1))

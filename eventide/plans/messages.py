@@ -11,7 +11,7 @@ from eventide import tables
 from eventide.functions.time import ms_ts, utc_day, utc_hour
 from eventide.session import work_dir
 from eventide.sinks.files import mark_partitions_done, write_partitioned
-from eventide.sources.broker import decode_json, headers_map, is_json_object, utf8
+from eventide.sources.broker import decode_json, headers_map, utf8
 
 KEYED = "keyed-actions"
 APP_LOG = "app-log"
@@ -52,10 +52,9 @@ def topic_replay_range(spark: SparkSession, data_dir: str, topic: str = APP_LOG,
 def app_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """``app-log`` messages with a ``_ok`` flag (a JSON object with guid and eventTs)."""
     recs = tables.broker_records(spark, data_dir, APP_LOG, ["value", "partition", "offset"])
-    text = utf8("value")
-    e = decode_json(text, APP_LOG_SCHEMA)
-    ok = F.col("value").isNotNull() & is_json_object(text) & e["guid"].isNotNull() & e["eventTs"].isNotNull()
-    return recs.select("partition", "offset", "value", F.coalesce(ok, F.lit(False)).alias("_ok"),
+    e = decode_json(utf8("value"), APP_LOG_SCHEMA)
+    ok = e["guid"].isNotNull() & e["eventTs"].isNotNull()
+    return recs.select("partition", "offset", "value", ok.alias("_ok"),
                        e["guid"].alias("guid"), e["sessionId"].alias("session_id"), e["eventId"].alias("event_id"),
                        ms_ts(e["eventTs"]).alias("event_ts"), e["properties"].alias("properties"))
 

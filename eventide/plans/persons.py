@@ -11,7 +11,7 @@ from eventide import tables
 from eventide.operators.changelog import count_change_rows, diff_snapshots, state_deltas, upsert_log
 from eventide.operators.ranking import top_n
 from eventide.session import work_dir
-from eventide.sources.broker import decode_json, is_json_object, upsert_table, utf8
+from eventide.sources.broker import decode_json, upsert_table, utf8
 
 TOPIC = "person-upsert"
 PERSON_SCHEMA = "id long, name string, nick string, age int, gender string"
@@ -41,11 +41,10 @@ def gender_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     (offset, partition).
     """
     recs = tables.broker_records(spark, data_dir, TOPIC, ["key", "value", "partition", "offset"])
-    text = utf8("value")
-    usable = recs.where(F.col("value").isNull() | is_json_object(text))
-    changes = usable.select(F.from_json(utf8("key"), "id long")["id"].alias("id"), "offset", "partition",
-                            F.col("value").isNull().alias("_del"),
-                            decode_json(text, PERSON_SCHEMA)["gender"].alias("gender")).where(F.col("id").isNotNull())
+    person = decode_json(utf8("value"), "gender string")
+    changes = recs.select(decode_json(utf8("key"), "id long")["id"].alias("id"), "offset", "partition",
+                          F.col("value").isNull().alias("_del"), person.isNotNull().alias("_object"), person["gender"].alias("gender"))
+    changes = changes.where("id is not null and (_del or _object)").drop("_object")
     order = ["offset", "partition"]
     bounds = recs.select("offset")
     deltas = state_deltas(changes, "id", order, "gender", ~F.col("_del"), bounds_from=bounds)

@@ -146,7 +146,7 @@ SELECT guid, generate_subscripts(tags, 1)::INTEGER AS pos, unnest(tags) AS tag F
 
 PHONE_NUMBER_PARTS_SQL = """
 WITH s AS (SELECT guid, phone_numbers AS p, regexp_replace(phone_numbers, ',+$', '') AS t FROM user_profiles),
-a AS (SELECT guid, CASE WHEN p IS NULL OR t = '' THEN [] ELSE string_split(t, ',') END AS parts FROM s)
+a AS (SELECT guid, CASE WHEN p IS NULL OR (t = '' AND p <> '') THEN [] ELSE string_split(t, ',') END AS parts FROM s)
 SELECT guid, pos, part, length(part)::INTEGER AS length
 FROM (SELECT guid, generate_subscripts(parts, 1)::INTEGER AS pos, unnest(parts) AS part FROM a)
 UNION ALL

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, VariantType
 
 
 def utf8(col: str | Column) -> Column:
@@ -27,9 +27,7 @@ def utf8(col: str | Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a valid JSON object (not an array, scalar or broken text)."""
-    # as the only element of an array, so that text after the object is an error
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(alone) == 1), F.lit(False))
+    return decode_json(text, "_ boolean").isNotNull()
 
 
 def text_fields(schema: StructType, above: str = "") -> list[str]:
@@ -43,19 +41,33 @@ def text_fields(schema: StructType, above: str = "") -> list[str]:
     return names
 
 
+def untyped_text(schema: StructType) -> StructType:
+    """``schema`` with its text fields read as they are, so that their JSON type can be seen."""
+    def kind(t: DataType) -> DataType:
+        return untyped_text(t) if isinstance(t, StructType) else VariantType() if isinstance(t, StringType) else t
+
+    return StructType([StructField(f.name, kind(f.dataType)) for f in schema.fields])
+
+
 def decode_json(text: Column, schema: str) -> Column:
     """Struct parsed from JSON text; null when the text is not a JSON object.
 
     A number, boolean, array or object in a text field gives null, like any other wrong type.
     """
-    parsed, value = F.from_json(text, schema), F.try_parse_json(text)
-    for name in text_fields(StructType.fromDDL(schema)):
-        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
-        field = parsed
+    wanted = StructType.fromDDL(schema)
+    # the text stands before its own hash in an outer object: text after the end of an object, which a parser
+    # would not look at, leaves the hash out of its place
+    mark = F.xxhash64(text)
+    whole = F.concat(F.lit('{"value":'), text, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    outer = StructType([StructField("value", untyped_text(wanted)), StructField("mark", LongType())])
+    read = F.from_json(whole, outer, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    value = read["value"]
+    for name in text_fields(wanted):
+        field = read["value"]
         for part in name.split("."):
             field = field[part]
-        parsed = parsed.withField(name, F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", field))
-    return F.when(is_json_object(text), parsed)
+        value = value.withField(name, F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string")))
+    return F.when(read["mark"] == mark, value)
 
 
 def headers_map(headers: str = "headers") -> Column:
@@ -83,12 +95,9 @@ def upsert_table(records: DataFrame, key_schema: str, key_field: str, value_sche
     Messages whose value is present but not a JSON object are ignored. The result has
     the key field, the value fields and ``last_offset``.
     """
-    value_text = utf8("value")
-    usable = records.where(F.col("value").isNull() | is_json_object(value_text))
-    parsed = usable.select(
-        F.from_json(utf8("key"), key_schema)[key_field].alias(key_field),
-        F.col("offset"),
-        decode_json(value_text, value_schema).alias("v"))
+    parsed = records.select(decode_json(utf8("key"), key_schema)[key_field].alias(key_field), "offset", "value",
+                            decode_json(utf8("value"), value_schema).alias("v"))
+    parsed = parsed.where(F.col("value").isNull() | F.col("v").isNotNull())
     latest = (parsed.groupBy(key_field)
                     .agg(F.max_by(F.struct("offset", "v"), F.col("offset")).alias("m")))
     live = latest.where(F.col("m.v").isNotNull())

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.operators.changelog import diff_snapshots, upsert_log
 from eventide.operators.ranking import top_n
 from eventide.sinks.keyed import is_complete, read_keyed, upsert_keyed
-from eventide.sources.broker import decode_json, is_json_object, utf8
+from eventide.sources.broker import decode_json, utf8
 
 
 def keyed_merge(spark: SparkSession, base_table: str, keys: Sequence[str], order: str | None,
@@ -122,12 +122,10 @@ PERSON_SCHEMA = "id long, name string, nick string, age int, gender string"
 
 def person_changes(records: DataFrame) -> DataFrame:
     """Person upsert records as base-table changes: id, fields, offset, and a delete flag."""
-    text = utf8("value")
-    usable = records.where(F.col("value").isNull() | is_json_object(text))
-    v = decode_json(text, PERSON_SCHEMA)
-    return usable.select(F.from_json(utf8("key"), "id long")["id"].alias("id"), v["name"].alias("name"),
-                         v["nick"].alias("nick"), v["age"].alias("age"), v["gender"].alias("gender"),
-                         F.col("offset"), F.col("value").isNull().alias("deleted")).where(F.col("id").isNotNull())
+    rows = records.select(decode_json(utf8("key"), "id long")["id"].alias("id"), decode_json(utf8("value"), PERSON_SCHEMA).alias("v"),
+                          "offset", F.col("value").isNull().alias("deleted"))
+    return rows.where("id is not null and (deleted or v is not null)").select(
+        "id", "v.name", "v.nick", "v.age", "v.gender", "offset", "deleted")
 
 
 def gender_counts(persons: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.time import hour_bucket, parse_second_text_ms
+from eventide.functions.udfs import SplitParts, java_split
 from eventide.sources.broker import decode_json, is_json_object
 from eventide.sources.lines import is_integer, quoted_csv
 
 
 def test_only_whole_json_objects_pass(spark):
-    texts = {'{"id":2}': True, ' {"id":2, "id":3} ': True, '{}': True, '{"id":2} trailing': False, "{'id':4}": False,
+    texts = {'{"id":1}]': False, '{"id":1}] x': False, '{"id":NaN}': False, '{"a":1},"mark":1}': False, 'null': False, '{"id":2}': True, ' {"id":2, "id":3} ': True, '{}': True, '{"id":2} trailing': False, "{'id':4}": False,
              '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, '[1]': False, '"{a"': False, '': False, '{"a":': False, None: False}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t")).alias("ok"))
     assert {r.t: r.ok for r in rows.collect()} == texts
@@ -48,3 +49,13 @@ def test_times_do_not_follow_the_session_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     want = int(datetime.datetime(2024, 3, 10, 2, 30, tzinfo=datetime.UTC).timestamp()) * 1000 + 500
     assert got == [(want, "2024-03-10--02"), (None, None), (None, None)]
+
+
+def test_an_empty_text_is_one_empty_part(spark):
+    parts = {"": [""], ",": [], None: None, "1,": ["1"], ",2": ["", "2"], "1,,2,,": ["1", "", "2"]}
+    rows = spark.createDataFrame([(t,) for t in parts], "t string").select("t", java_split(F.col("t")).alias("parts")).collect()
+    assert {r.t: r.parts for r in rows} == parts
+    spark.udtf.register("split_parts", SplitParts)
+    for text, want in parts.items():
+        given = "null" if text is None else f"'{text}'"
+        assert [r.part for r in spark.sql(f"SELECT * FROM split_parts({given}) ORDER BY pos").collect()] == (want or [])
