@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.prefix import prefix_scan
+from eventide.session import cut_lineage
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], seq: str, out: str = "latest") -> DataFrame:
@@ -33,6 +34,29 @@ def snapshot(changes: DataFrame, keys: Sequence[str], seq: str, is_delete: Colum
     return latest.where(~F.col("latest._del")).select("latest.*").drop("_del")
 
 
+def version_history(changes: DataFrame, key: str, seq: str, at: str, values: Sequence[str], is_delete: Column,
+                    bounds: Sequence[float] | None = None) -> DataFrame:
+    """Every version of every row: ``key``, ``values``, and ``seq`` and ``at`` of the change that began and ended it.
+
+    A version is an unbroken span in which the key is present with the same values (null equals null), so a change that sets the same values
+    again continues it, and a return after a removal begins a new one. Columns ``from_<seq>``, ``to_<seq>``, ``from_<at>``
+    and ``to_<at>``; the ends are null for current versions. Changes that begin or end nothing are dropped before versions are paired up,
+    and keys that change very often are spread over many tasks (see ``prefix_scan``).
+    """
+    image = F.when(~is_delete, F.struct(*values))
+    states = changes.select(key, seq, at, F.struct(image.alias("row")).alias("_now"))
+    before = prefix_scan(states, [seq], {"_before": ("last", F.col("_now"))}, keys=[key], inclusive=False, bounds=bounds)
+    edges = cut_lineage(changes.sparkSession, before.where(~F.col("_now.row").eqNullSafe(F.col("_before.row"))).select(
+        key, seq, at, F.col("_now.row").alias("row")))
+    began = F.struct(F.col(seq).alias("seq"), F.col(at).alias("at"), "row")
+    closed = prefix_scan(edges.withColumn("_began", began), [seq], {"_version": ("last", F.col("_began"))}, keys=[key], inclusive=False,
+                         bounds=bounds).select(key, F.col("_version").alias("v"), F.col(seq).alias("to_seq"), F.col(at).alias("to_at"))
+    current = edges.groupBy(key).agg(F.max_by(began, F.col(seq)).alias("v"))
+    return closed.unionByName(current, allowMissingColumns=True).where("v.row is not null").select(
+        key, *[F.col(f"v.row.{c}").alias(c) for c in values], F.col("v.seq").alias(f"from_{seq}"), F.col("to_seq").alias(f"to_{seq}"),
+        F.col("v.at").alias(f"from_{at}"), F.col("to_at").alias(f"to_{at}"))
+
+
 def count_change_rows(deltas: DataFrame, group: str, seq: str | Sequence[str], delta: str = "delta",
                       out: str = "cnt", bounds_from: DataFrame | None = None) -> DataFrame:
     """Change rows of ``count(*) group by group`` given ``(seq, group, delta)`` rows.

@@ -49,6 +49,12 @@ def bid_window_cumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cumulate_sum(bids, "t_ms", "price", 2 * MINUTE, DAY, out="price_amt")
 
 
+def window_cumulate_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running bid total of each supplier since the start of each UTC day, at every 2-minute step."""
+    bids = timed_bids(spark, data_dir, ["supplier_id", "price"])
+    return cumulate_sum(bids, "t_ms", "price", 2 * MINUTE, DAY, keys=["supplier_id"], out="price_amt")
+
+
 def bid_window_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two highest-priced bids per 10-minute tumbling window (ties by bid id)."""
     bids = tumble(timed_bids(spark, data_dir), "t_ms", 10 * MINUTE)
@@ -121,3 +127,15 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 600000) *
        rn, supplier_id, price_amt, bid_cnt
 FROM r WHERE rn <= 2
 """
+
+WINDOW_CUMULATE_KEYED_SQL = f"""
+WITH b AS ({_PARSED_BIDS_SQL}),
+d AS (SELECT supplier_id, floor(t / 86400000)::BIGINT * 86400000 AS ds,
+             floor((t - floor(t / 86400000)::BIGINT * 86400000) / 120000)::BIGINT + 1 AS k, sum(price) AS price
+      FROM b WHERE t IS NOT NULL GROUP BY ALL),
+firsts AS (SELECT supplier_id, ds, min(k) AS k0 FROM d GROUP BY ALL),
+grid AS (SELECT supplier_id, ds, g.k FROM firsts, range(1, 721) g(k) WHERE g.k >= firsts.k0)
+SELECT supplier_id, make_timestamp(ds * 1000) AS window_start, make_timestamp((ds + k * 120000) * 1000) AS window_end,
+       sum(price) OVER (PARTITION BY supplier_id, ds ORDER BY k) AS price_amt
+FROM grid LEFT JOIN d USING (supplier_id, ds, k)
+"""

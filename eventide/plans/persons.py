@@ -32,14 +32,8 @@ def person_upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.where(F.col("id").isNotNull()).select("id", "name", "nick", "age", "gender", "last_offset")
 
 
-def gender_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upsert log of the live count per gender as the topic is applied in offset order.
-
-    One record per change of a gender's count: key ``{"gender": ..}``, value
-    ``{"cnt": ..}``, or a null value (a delete) when a gender empties. Messages of
-    one key keep their offset order; keys of different partitions are interleaved by
-    (offset, partition).
-    """
+def gender_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows (offset, partition, gender, kind, cnt) of the live count per gender, with messages applied by offset, then partition."""
     recs = tables.broker_records(spark, data_dir, TOPIC, ["key", "value", "partition", "offset"])
     person = decode_json(utf8("value"), "gender string")
     changes = recs.select(decode_json(utf8("key"), "id long")["id"].alias("id"), "offset", "partition",
@@ -48,11 +42,27 @@ def gender_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["offset", "partition"]
     bounds = recs.select("offset")
     deltas = state_deltas(changes, "id", order, "gender", ~F.col("_del"), bounds_from=bounds)
-    rows = count_change_rows(deltas, "gender", order, bounds_from=bounds)
-    log = rows.where(F.col("kind") != "-U").select(
-        *order, F.to_json(F.struct("gender")).alias("key"),
+    return count_change_rows(deltas, "gender", order, bounds_from=bounds)
+
+
+def gender_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upsert log of the live count per gender, as messages.
+
+    One record per change of a gender's count: key ``{"gender": ..}``, value
+    ``{"cnt": ..}``, or a null value (a delete) when a gender empties.
+    """
+    return gender_count_changes(spark, data_dir).where(F.col("kind") != "-U").select(
+        "offset", "partition", F.to_json(F.struct("gender"), {"ignoreNullFields": "false"}).alias("key"),
         F.when(F.col("kind") == "-D", F.lit(None).cast("string")).otherwise(F.to_json(F.struct("cnt"))).alias("value"))
-    return log
+
+
+def gender_count_upsert_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The live count per gender after every person message, published as a keyed log and read back from it."""
+    log_dir = log_dir or work_dir(spark, "gender_count_upsert_log")
+    gender_count_log(spark, data_dir).write.parquet(log_dir)
+    log = spark.read.schema("offset long, partition int, key string, value string").parquet(log_dir)
+    return log.select("partition", "offset", F.from_json("key", "gender string")["gender"].alias("gender"),
+                      F.from_json("value", "cnt long")["cnt"].alias("cnt"))
 
 
 def upsert_gender_counts(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
@@ -140,3 +150,17 @@ FROM l WHERE v IS NOT NULL AND kid IS NOT NULL
 PERSON_UPSERT_SNAPSHOT_SQL = _UPSERT_SQL
 
 UPSERT_GENDER_COUNTS_SQL = f"SELECT gender, count(*) AS cnt FROM ({_UPSERT_SQL}) GROUP BY gender"
+
+GENDER_COUNT_UPSERT_LOG_SQL = """
+WITH m AS (SELECT "offset" * 1000 + "partition" AS seq, "partition", "offset", decode(key) AS k, decode(value) AS v
+           FROM broker_records WHERE topic = 'person-upsert'),
+j AS (SELECT seq, "partition", "offset", CAST(json_extract(k, '$.id') AS BIGINT) AS id, v IS NOT NULL AS live,
+             CASE WHEN json_type(v, '$.gender') = 'VARCHAR' THEN json_extract_string(v, '$.gender') END AS gender
+      FROM m WHERE json_valid(k) AND json_type(k, '$.id') IN ('UBIGINT', 'BIGINT')
+        AND (v IS NULL OR (json_valid(v) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT'))),
+p AS (SELECT *, coalesce(lag(live) OVER w, false) AS was, lag(gender) OVER w AS old FROM j WINDOW w AS (PARTITION BY id ORDER BY seq)),
+d AS (SELECT seq, "partition", "offset", gender, 1 AS n FROM p WHERE live UNION ALL
+      SELECT seq, "partition", "offset", old, -1 FROM p WHERE was),
+s AS (SELECT seq, "partition", "offset", gender, sum(n) AS n FROM d GROUP BY ALL HAVING sum(n) <> 0)
+SELECT "partition", "offset", gender, nullif(sum(n) OVER (PARTITION BY gender ORDER BY seq), 0)::BIGINT AS cnt FROM s
+"""

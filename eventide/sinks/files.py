@@ -34,6 +34,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    _, folder, fs = _fs(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
+
+
 def export_versions(spark: SparkSession, target: str, complete_only: bool = True) -> list[int]:
     jvm, path, fs = _fs(spark, target)
     if not fs.exists(path):
