@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.prefix import prefix_scan, with_bucket
 from eventide.operators.ranking import top_n
+from eventide.session import cut_lineage
 
 
 def resting_nodes(first: str, stop: str, buckets: int) -> Column:
@@ -44,12 +47,14 @@ def replay(rows: pd.DataFrame, n: int) -> pd.DataFrame:
             insort(ranking, place[item])
 
     start = rows["seq"].isna()
-    for r in rows[start].itertuples():
-        put(r.item, True, r.amount)
+    for item, amount in zip(rows["item"][start], rows["amount"][start], strict=True):
+        put(item, True, amount)
     before, out = ranking[:n], []
-    for seq, changed in rows[~start].sort_values("seq", kind="stable").groupby("seq", sort=False):
-        for r in changed.itertuples():
-            put(r.item, r.live, r.amount)
+    later = rows[~start].sort_values("seq")
+    changes = zip(*(later[c].tolist() for c in ("seq", "item", "live", "amount")), strict=True)
+    for seq, changed in groupby(changes, itemgetter(0)):
+        for _, item, live, amount in changed:
+            put(item, live, amount)
         after = ranking[:n]
         for i in range(max(len(before), len(after))):
             new = after[i] if i < len(after) else None
@@ -74,9 +79,9 @@ def top_n_changes(moves: DataFrame, group: str, item: str, amount: str, seq: str
         F.sum(sign).alias("rows"), F.sum(F.when(exact.isNotNull(), F.col(sign))).alias("values"), F.sum(exact * F.col(sign)).alias("total"))
     running = prefix_scan(net, ["seq"], {"_rows": ("sum", F.col("rows")), "_values": ("sum", F.col("values")), "_total": ("sum", F.col("total"))},
                           keys=["group", "item"], bounds=bounds)
-    states = with_bucket(running, "seq", bounds, "bucket").select(
+    states = cut_lineage(moves.sparkSession, with_bucket(running, "seq", bounds, "bucket").select(
         "group", "item", "seq", F.col("bucket").cast("int").alias("bucket"), (F.col("_rows") > 0).alias("live"),
-        F.when(F.col("_values") > 0, F.round("_total", 6).cast("double")).alias("amount"))
+        F.when(F.col("_values") > 0, F.round("_total", 6).cast("double")).alias("amount")))
 
     buckets = len(bounds) + 1
     last = states.groupBy("group", "item", "bucket").agg(F.max_by(F.struct("live", "amount"), "seq").alias("s"))

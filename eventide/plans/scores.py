@@ -17,7 +17,7 @@ from eventide.operators.changelog import (count_change_rows, diff_snapshots, sna
 from eventide.operators.prefix import bucket_bounds, default_buckets
 from eventide.operators.ranking import top_n
 from eventide.operators.top_changes import top_n_changes
-from eventide.session import work_dir
+from eventide.session import cut_lineage, work_dir
 from eventide.sinks.keyed import read_keyed, upsert_keyed
 
 
@@ -109,6 +109,7 @@ def cdc_gender_top2_changes(spark: SparkSession, data_dir: str, n: int = 2, log:
     order they leave the final ranks.
     """
     versions, bounds = _score_versions(spark, data_dir)
+    versions = cut_lineage(spark, versions)
     comes = F.struct(F.col("from_change_seq").alias("change_seq"), F.lit(1).alias("sign"))
     goes = F.struct(F.col("to_change_seq").alias("change_seq"), F.lit(-1).alias("sign"))
     moves = versions.select("gender", "name", F.col("score").alias("score_amt"), F.inline(F.array(comes, goes))).where("change_seq is not null")
