@@ -71,7 +71,7 @@ def mix(docs: DataFrame, weights: Callable[[list], dict] = by_position, cap: int
     plan = []
     for s, total in sizes.items():
         whole = min(int(targets[s] / total + 1e-9), cap) if total else 0
-        plan.append((s, total, float(targets[s]), whole, max(targets[s] - whole * total, 0.0)))
+        plan.append((s, total, float(targets[s]), whole, max(float(targets[s] - whole * total), 0.0)))
     plan = spark.createDataFrame(plan, "s string, total long, target double, whole int, rest double")
     # first the bin in which a source's rest is reached, then the rank within the bin
     bin_of = F.floor(F.col("rank") / (F.col("rank") + 50) * BINS).cast("int")

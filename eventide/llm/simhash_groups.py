@@ -187,8 +187,9 @@ def print_links(prints: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                           radius: int = 4) -> DataFrame:
-    """One row (doc_id, simhash, component_id, text_hash) for each row of ``docs``.
+    """One row (doc_id, simhash, component, component_id, text_hash) for each row of ``docs``.
 
+    ``component`` numbers the groups.
     ``component_id`` is the smallest id that can be reached over links, the document itself included.
     Texts without words have fingerprint 0 and are linked like any other. Rows with a null id keep
     their row; they are linked like others but never name a group unless all its ids are null.
@@ -202,24 +203,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     named = prints.join(parts.withColumnRenamed("node", "simhash"), "simhash", "left").select(
         "simhash", "node", F.coalesce("component", "simhash").alias("component"))
     smallest = named.groupBy("component").agg(F.min("node").alias("component_id"))
-    groups = stored(named.join(smallest, "component").select("simhash", "component_id"), "simhash-groups")
-    return marked.join(groups, "simhash", "left").select("doc_id", "simhash", "component_id", "text_hash")
+    groups = stored(named.join(smallest, "component").select("simhash", "component", "component_id"), "simhash-groups")
+    return marked.join(groups, "simhash", "left").select("doc_id", "simhash", "component", "component_id", "text_hash")
 
 
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
                   radius: int = 4) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the row with the smallest id stays.
 
-    Rows that share the id but not the text are told apart; of rows equal in both, one stays. Rows with a
-    null id all stay, as nothing names them.
+    Null ids count as the largest. If one id stands for several texts of a group, the text with the smallest hash stays; texts in other groups are
+    not affected. Of rows equal in id and text, one stays. All columns are kept, whatever their names.
     """
-    named = near_duplicate_groups(docs.where(F.col(doc_id).isNotNull()), doc_id, text, shingle, radius)
-    kept = (named.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("_hash"))
-            .withColumnRenamed("component_id", "_id"))
-    hashed = F.xxhash64(F.col(text))
-    same = (F.col(doc_id) == F.col("_id")) & (hashed == F.col("_hash"))
-    unique = docs.where(F.col(doc_id).isNotNull()).join(stored(kept, "simhash-kept"), same, "left_semi")
-    return unique.dropDuplicates([doc_id]).unionByName(docs.where(F.col(doc_id).isNull()))
+    named = near_duplicate_groups(docs, doc_id, text, shingle, radius)
+    first = named.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("f"))
+    kept = stored(first.select(F.col("f.doc_id").alias("kept_id"), F.col("f.text_hash").alias("kept_hash")), "simhash-kept")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("doc.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

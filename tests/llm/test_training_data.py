@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventide.llm import license_scan, mixing, page_text, permutation_index, personal_data, simhash_groups, toxicity
 
 DOCS = "doc_id long, text string, source string"
@@ -26,6 +27,31 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 3, 4]
 
 
+def test_no_text_goes_because_its_id_is_used_twice(spark):
+    other = " ".join(f"other{i}" for i in range(300))
+    rows = [(1, LONG, "x"), (1, other, "x"), (2, LONG, "x"), (3, other, "x")]
+    kept = simhash_groups.one_per_group(spark.createDataFrame(rows, "doc_id long, text string, _id string"))
+    assert kept.columns == ["doc_id", "text", "_id"] and sorted(r.text for r in kept.collect()) == sorted([LONG, other])
+
+
+def test_pipeline_on_odd_rows(spark, scratch):
+    rng = np.random.default_rng(7)
+    texts = [" ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(60)) for _ in range(40)]  # made-up words
+    rows = [(i, t, "en", f"s{i % 3}", len(t), "extra") for i, t in enumerate(texts)]
+    rows += [(3, texts[20], "en", "s0", 0, None), (None, texts[5], None, None, None, None), (None, "no id", None, None, None, "x"),
+             (50, None, "en", "s1", 0, "x"), (51, "", "en", None, 0, "x"), rows[0]]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, _id string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 7 == 0)) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, stage(spark, docs, scratch).cache()
+        assert set(before.columns) <= set(docs.columns)
+        if name == "near_duplicates":
+            assert {r.text for r in docs.collect()} >= {r.text for r in before.collect() if r.text}
+            assert docs.count() == before.where("text <> ''").select("text").distinct().count() + 1
+    assert docs.count() > 0 and all(r.ids for r in docs.collect())
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert simhash_groups.one_per_group(empty).count() == 0
