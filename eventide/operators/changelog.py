@@ -28,6 +28,14 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], seq: str, out: str =
     return changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(seq)).alias(out))
 
 
+def last_writes(writes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """What a keyed store holds after all ``writes``: for each key, the write with the largest ``order``.
+
+    Writing part of the input again changes nothing, and a store gets one write for each key.
+    """
+    return latest_per_key(writes, keys, order).select("latest.*")
+
+
 def snapshot(changes: DataFrame, keys: Sequence[str], seq: str, is_delete: Column) -> DataFrame:
     """The current table: the latest change per key, minus keys whose latest change deletes."""
     latest = latest_per_key(changes.withColumn("_del", is_delete), keys, seq)

@@ -15,6 +15,8 @@ This makes the batch form deterministic: the watermark advances after every row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,24 @@ def classify_lateness(df: DataFrame, window_end_ms: str, arrival_max: str = "arr
         F.when(F.col(arrival_max).isNull() | (wm < end), F.lit("on_time"))
          .when(wm < end + F.lit(lateness_ms), F.lit("late"))
          .otherwise(F.lit("too_late")))
+
+
+def with_least_clock(df: DataFrame, source: str, ts_ms: str, order: Sequence[str], out: str = "watermark_ms",
+                     bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the watermark over several sources after each row, the least of their clocks.
+
+    A source's clock is the largest ``ts_ms`` it has delivered so far. The watermark starts once every source has delivered
+    a row, and a source no longer holds it back after its last row. ``order`` is the total order of all rows. Sources get a
+    column each, so they should be few, like the partitions of a topic.
+    """
+    place = F.struct(*order)
+    ends = df.groupBy(source).agg(F.max(place).alias("end")).collect()  # one row for each source
+    if not ends:
+        return df.withColumn(out, F.lit(None).cast("long"))
+    clocks = {f"_clock{i}": ("max", F.when(F.col(source) == r[source], F.col(ts_ms))) for i, r in enumerate(ends)}
+    run = prefix_scan(df, order, clocks, bounds_from=bounds_from)
+    started = F.lit(True)
+    for c in clocks:
+        started = started & F.col(c).isNotNull()
+    going = [F.when(place < F.struct(*[F.lit(r["end"][c]).alias(c) for c in order]), F.col(f"_clock{i}")) for i, r in enumerate(ends)]
+    return run.withColumn(out, F.when(started, F.array_min(F.array_compact(F.array(*going))))).drop(*clocks)

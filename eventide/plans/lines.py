@@ -14,8 +14,8 @@ from eventide import tables
 from eventide.functions.time import hour_bucket
 from eventide.operators.joins import asof_latest
 from eventide.operators.prefix import prefix_scan
-from eventide.session import work_dir
-from eventide.sinks.keyed import upsert_keyed
+from eventide.session import work_dir, written
+from eventide.sinks.files import split_outputs
 from eventide.sources.broker import decode_json
 from eventide.sources.lines import delimited, quoted_csv, words
 
@@ -126,33 +126,23 @@ def draw_number(line_id, copy_no, low: int = 10, high: int = 100):
     return (F.lit(low) + F.pmod(F.xxhash64(line_id, copy_no), F.lit(high - low))).cast("int")
 
 
-def enrich_route_upsert(spark: SparkSession, data_dir: str, side_output: str | None = None,
-                        table: str | None = None) -> DataFrame:
+def enrich_route_upsert(spark: SparkSession, data_dir: str, outputs: str | None = None, table: str | None = None) -> DataFrame:
     """Repeat, enrich and route action lines, then keep each gender's largest copy.
 
     Each act line yields ``cnt`` copies, each with its own number in [10, 100);
-    copies take the latest earlier user line of their id. Unmatched copies are
-    written as Parquet in ``yyyy-MM-dd--HH`` buckets of arrival time; per gender the
-    matched copy with the largest number (earliest copy on ties) is upserted into a
-    table keyed by gender, which is returned.
+    copies take the latest earlier user line of their id. One pass writes matched and unmatched copies to folders of
+    ``outputs``, in ``yyyy-MM-dd--HH`` buckets of arrival time. Per gender, the
+    matched copy with the largest number (earliest copy on ties) is written to ``table`` and returned.
     """
-    rows = _enriched_actions(spark, data_dir)
-    copies = (rows.where(F.col("cnt") > 0)
-                  .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("cnt"))))
-                  .withColumn("number", draw_number(F.col("line_id"), F.col("copy_no"))))
-    side_output = side_output or work_dir(spark, "enrich_route_upsert_misses")
-    (copies.where(F.col("dim").isNull())
-           .select("line_id", "copy_no", "id", "event_id", "number", hour_bucket(F.col("received_at")).alias("bucket"))
-           .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(side_output))
-    matched = copies.where(F.col("dim").isNotNull()).select(
-        "line_id", "copy_no", "id", "event_id", "number", F.col("dim.gender").alias("gender"),
-        F.col("dim.city").alias("city"))
-    best = matched.groupBy("gender").agg(F.max_by(
+    copies = (_enriched_actions(spark, data_dir).where(F.col("cnt") > 0)
+              .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("cnt"))))
+              .select("line_id", "copy_no", "id", "event_id", draw_number(F.col("line_id"), F.col("copy_no")).alias("number"), "dim.gender", "dim.city",
+                      F.col("dim").isNotNull().alias("matched"), hour_bucket(F.col("received_at")).alias("bucket")))
+    routed = split_outputs(copies, outputs or work_dir(spark, "enrich_route_upsert_copies"), "matched", "bucket")
+    best = routed.where("matched").groupBy("gender").agg(F.max_by(
         F.struct("id", "event_id", F.col("number").alias("cnt"), "city"),
         F.struct("number", -F.col("line_id"), -F.col("copy_no"))).alias("b"))
-    result = best.select("gender", "b.id", "b.event_id", "b.cnt", "b.city")
-    table = table or work_dir(spark, "enrich_route_upsert_table")
-    return upsert_keyed(spark, result, table, ["gender"])
+    return written(best.select("gender", "b.id", "b.event_id", "b.cnt", "b.city"), table or work_dir(spark, "enrich_route_upsert_table"))
 
 
 def connect_two_streams(spark: SparkSession, data_dir: str) -> DataFrame:

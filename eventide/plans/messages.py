@@ -4,11 +4,12 @@ merging topic events with collector actions, and a partitioned JSON table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide import tables
 from eventide.functions.time import ms_ts, utc_day, utc_hour
+from eventide.operators.lateness import with_least_clock
 from eventide.session import work_dir
 from eventide.sinks.files import mark_partitions_done, write_partitioned
 from eventide.sources.broker import decode_json, headers_map, utf8
@@ -74,11 +75,12 @@ PARTITIONED_SCHEMA = ("guid long, session_id string, event_id string, event_ts t
 
 
 def partitioned_event_files(spark: SparkSession, data_dir: str, target: str | None = None,
-                            quarantine: str | None = None) -> DataFrame:
+                            quarantine: str | None = None, delay_ms: int | None = None) -> DataFrame:
     """Write app-log events as JSON partitioned by day and hour, mark each partition done, read back.
 
-    Unusable messages go to a quarantine folder. After the table write succeeds, a
-    ``_SUCCESS`` marker is written into every partition folder that was written.
+    Unusable messages go to a quarantine folder. After the table write succeeds, complete hours get a
+    ``_SUCCESS`` marker. If more messages will follow, ``delay_ms`` says how long after its end an hour is complete, by the least clock of
+    the topic's partitions; late messages that come before are still in it. Without a delay the input has ended, and all hours are complete.
     """
     target = target or work_dir(spark, "partitioned_event_files")
     quarantine = quarantine or work_dir(spark, "partitioned_event_files_quarantine")
@@ -88,10 +90,38 @@ def partitioned_event_files(spark: SparkSession, data_dir: str, target: str | No
         "guid", "session_id", "event_id", "event_ts", "properties",
         utc_day(F.col("event_ts")).alias("dt"), utc_hour(F.col("event_ts")).alias("hour"))
     write_partitioned(good, target, ["dt", "hour"], "json")
-    mark_partitions_done(spark, target, ["dt", "hour"])
+    before = None
+    if delay_ms is not None:
+        clock = events.where("_ok").groupBy("partition").agg(F.max("event_ts").alias("clock")).agg(F.min("clock").alias("t"))
+        limit = F.timestamp_millis(F.unix_millis("t") - delay_ms)
+        before = tuple(clock.select(F.coalesce(utc_day(limit), F.lit("")), F.coalesce(utc_hour(limit), F.lit(""))).first())
+    mark_partitions_done(spark, target, ["dt", "hour"], before=before)
     return spark.read.schema(PARTITIONED_SCHEMA).json(target)
 
 
+def event_hour_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hour of app-log events is complete across all partitions, and how many messages came too late for it.
+
+    An hour is committed by the first message that brings the least clock of the partitions to the hour's end.
+    """
+    hour_ms = 3_600_000
+    recs = tables.broker_records(spark, data_dir, APP_LOG, ["value", "partition", "offset"])
+    events = recs.select("partition", "offset", decode_json(utf8("value"), "eventTs long")["eventTs"].alias("t")).where("t is not null")
+    place = F.struct("offset", "partition")
+    clocked = with_least_clock(events, "partition", "t", ["offset", "partition"], bounds_from=recs.select("offset"))
+    reached = clocked.where("watermark_ms is not null").groupBy(F.floor(F.col("watermark_ms") / hour_ms).alias("k")).agg(F.min(place).alias("at"))
+    hour = F.floor(F.col("t") / hour_ms)
+    hours = events.select(hour.alias("hour")).distinct().withColumn("k", F.col("hour") + 1)
+    later = Window.orderBy(F.desc("k")).rangeBetween(Window.unboundedPreceding, 0)  # over one row for each hour
+    commits = (hours.unionByName(reached, allowMissingColumns=True).withColumn("commit", F.min("at").over(later))
+               .where("hour is not null").select("hour", "commit"))
+    in_time = F.col("commit").isNull() | (place <= F.col("commit"))
+    counts = events.withColumn("hour", hour).join(commits, "hour").groupBy("hour", "commit").agg(
+        F.count_if(in_time).alias("in_time"), F.count_if(~in_time).alias("late"))
+    return counts.select(ms_ts(F.col("hour") * hour_ms).alias("hour_start"), F.col("commit.partition").alias("commit_partition"),
+                         F.col("commit.offset").alias("commit_offset"), "in_time", "late")
+
+
 KEYED_MESSAGE_DECODE_SQL = """
 WITH m AS (SELECT "partition", "offset", decode(key) AS k, decode(value) AS v FROM broker_records
            WHERE topic = 'keyed-actions'),
@@ -136,3 +166,17 @@ FROM (SELECT decode(value) AS v FROM broker_records WHERE topic = 'app-log' AND
 WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.guid') IN ('UBIGINT', 'BIGINT')
   AND json_type(v, '$.eventTs') IN ('UBIGINT', 'BIGINT')
 """
+
+EVENT_HOUR_COMMITS_SQL = """
+WITH m AS (SELECT "partition" AS p, "offset" AS o, decode(value) AS v FROM broker_records WHERE topic = 'app-log' AND value IS NOT NULL),
+e AS (SELECT p, o, o * 1000 + p AS pos, CAST(json_extract(v, '$.eventTs') AS BIGINT) AS t FROM m
+      WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.eventTs') IN ('UBIGINT', 'BIGINT')),
+q AS (SELECT p AS q, max(pos) AS last FROM e GROUP BY p),
+c AS (SELECT pos, q, last, max(CASE WHEN p = q THEN t END) OVER (PARTITION BY q ORDER BY pos) AS clock FROM e, q),
+w AS (SELECT pos, min(clock) FILTER (WHERE pos < last) AS wm FROM c GROUP BY pos HAVING count(clock) = count(*)),
+h AS (SELECT DISTINCT t // 3600000 AS h FROM e),
+k AS (SELECT h, min(pos) AS pos FROM h LEFT JOIN w ON wm >= (h + 1) * 3600000 GROUP BY h)
+SELECT make_timestamp(h * 3600000000) AS hour_start, (k.pos % 1000)::INTEGER AS commit_partition, k.pos // 1000 AS commit_offset,
+       count(*) FILTER (WHERE k.pos IS NULL OR e.pos <= k.pos) AS in_time, count(*) FILTER (WHERE e.pos > k.pos) AS late
+FROM k JOIN e ON t // 3600000 = h GROUP BY h, k.pos
+"""

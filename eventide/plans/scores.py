@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from eventide import tables
 from eventide.functions.time import ms_ts
-from eventide.operators.changelog import (count_change_rows, diff_snapshots, snapshot, state_deltas, upsert_log,
-                                          version_history)
+from eventide.operators.changelog import count_change_rows, snapshot, state_deltas, version_history
 from eventide.operators.prefix import bucket_bounds, default_buckets
 from eventide.operators.ranking import top_n
 from eventide.operators.top_changes import top_n_changes
-from eventide.session import cut_lineage, work_dir
-from eventide.sinks.keyed import read_keyed, upsert_keyed
+from eventide.session import cut_lineage, work_dir, written
 
 
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +55,12 @@ def top2_rows_per_gender(spark: SparkSession, data_dir: str, n: int = 2) -> Data
 def cdc_gender_top2(spark: SparkSession, data_dir: str, n: int = 2, table: str | None = None) -> DataFrame:
     """Top ``n`` names per gender by summed score over the current table, upserted by (gender, rn).
 
-    The ranks are written to a keyed table; against its previous contents the
-    changes (including deletes of ranks that dropped out) are appended to
-    ``<table>/log``. The table as written is returned. The streaming form applies
-    the same merge after every micro-batch of changes.
+    One row for each (gender, rn) is written to ``table`` and returned; ``cdc_gender_top2_changes`` gives the
+    changes that lead there.
     """
     per_name = score_table(spark, data_dir).groupBy("gender", "name").agg(F.sum("score").alias("score_amt"))
     ranked = top_n(per_name, ["gender"], [F.col("score_amt").desc_nulls_last(), F.col("name").asc_nulls_first()], n)
-    result = ranked.select("gender", "rn", "name", "score_amt")
-    table = table or work_dir(spark, "cdc_gender_top2")
-    keys = ["gender", "rn"]
-    old = read_keyed(spark, f"{table}/ranks")
-    old = spark.createDataFrame([], result.schema) if old is None else old
-    upsert_log(diff_snapshots(old, result, keys), keys).write.mode("append").parquet(f"{table}/log")
-    return upsert_keyed(spark, result, f"{table}/ranks", keys, replace_all=True)
+    return written(ranked.select("gender", "rn", "name", "score_amt"), table or work_dir(spark, "cdc_gender_top2"))
 
 
 def gender_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from eventide import tables
 from eventide.functions.time import hour_bucket
-from eventide.session import work_dir
-from eventide.sinks.keyed import upsert_keyed
+from eventide.operators.changelog import last_writes
+from eventide.session import work_dir, written
 from eventide.streaming.files import stream_table, write_file_stream
 
 EVENT_JSON_SCHEMA = "guid long, sessionId string, eventId string, timeStamp long, eventInfo map<string,string>"
@@ -42,8 +42,7 @@ def kv_session_store(spark: SparkSession, data_dir: str, table: str | None = Non
     acts = tables.read(spark, data_dir, "app_events", ["record_id", "guid", "session_id", "event_id", "ts_ms", "properties"])
     writes = acts.select(store_key().alias("key"), action_json().alias("value"), "record_id")
     table = table or work_dir(spark, "kv_session_store")
-    stored = upsert_keyed(spark, writes, table, ["key"], order="record_id")
-    return stored.select("key", *_parsed_action("value"))
+    return written(last_writes(writes, ["key"], "record_id"), table).select("key", *_parsed_action("value"))
 
 
 def kv_hash_store(spark: SparkSession, data_dir: str, table: str | None = None, hash_name: str = "event-logs") -> DataFrame:
@@ -52,27 +51,16 @@ def kv_hash_store(spark: SparkSession, data_dir: str, table: str | None = None,
     writes = acts.select(F.lit(hash_name).alias("hash"), store_key().alias("field"),
                          F.col("event_id").alias("value"), "record_id")
     table = table or work_dir(spark, "kv_hash_store")
-    return upsert_keyed(spark, writes, table, ["hash", "field"], order="record_id").select("hash", "field", "value")
+    return written(last_writes(writes, ["hash", "field"], "record_id"), table).select("hash", "field", "value")
 
 
-def jdbc_guid_upsert(spark: SparkSession, data_dir: str, table: str | None = None, batches: int = 2) -> DataFrame:
-    """Upsert the latest action per guid into a table keyed by guid, in ``batches`` retried batches.
+def jdbc_guid_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The latest action per guid, one row for each key, written for a table keyed by guid.
 
-    The input is split into record-id ranges applied one after the other; the merge
-    keeps the greatest record id per guid, so a replayed batch changes nothing.
+    A database takes the same rows through ``DataFrameWriter.jdbc``, which writes in batches and repeats failed tasks.
     """
-    acts = tables.read(spark, data_dir, "app_events", ["record_id", "guid", "session_id", "event_id", "ts_ms"])
-    table = table or work_dir(spark, "jdbc_guid_upsert")
-    bounds = acts.agg(F.min("record_id").alias("lo"), F.max("record_id").alias("hi")).first()
-    stored = None
-    if bounds["lo"] is None:
-        return acts.select("guid", "record_id", "session_id", "event_id", "ts_ms")
-    step = (bounds["hi"] - bounds["lo"]) // batches + 1
-    for i in range(batches):
-        lo = bounds["lo"] + i * step
-        part = acts.where((F.col("record_id") >= lo) & (F.col("record_id") < lo + step))
-        stored = upsert_keyed(spark, part, table, ["guid"], order="record_id")
-    return stored.select("guid", "record_id", "session_id", "event_id", "ts_ms")
+    acts = tables.read(spark, data_dir, "app_events", ["guid", "record_id", "session_id", "event_id", "ts_ms"])
+    return written(last_writes(acts, ["guid"], "record_id"), table or work_dir(spark, "jdbc_guid_upsert"))
 
 
 def topic_partition(key: "F.Column", partitions: int) -> "F.Column":
@@ -113,7 +101,7 @@ def hourly_parquet_buckets(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def rolling_json_files(spark: SparkSession, data_dir: str, target: str | None = None,
-                       checkpoint: str | None = None, max_records_per_file: int = 5000) -> DataFrame:
+                       checkpoint: str | None = None, max_records_per_file: int = 1_000_000) -> DataFrame:
     """Stream actions as JSON lines into hourly arrival-time folders, rolling part files by size."""
     target = target or work_dir(spark, "rolling_json_files")
     checkpoint = checkpoint or work_dir(spark, "rolling_json_files_checkpoint")

@@ -16,6 +16,7 @@ from eventide.functions.time import ms_ts
 from eventide.operators.lateness import classify_lateness, with_arrival_max
 from eventide.operators.windows import tumble
 from eventide.session import work_dir
+from eventide.sinks.files import split_outputs
 
 SECOND = 1000
 
@@ -34,8 +35,8 @@ def row_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce(F.col("ts_ms") <= wm, F.lit(False)).alias("is_late"))
 
 
-def _classified(spark, data_dir, columns, lateness_ms):
-    rows = tumble(_arrivals(spark, data_dir, columns), "ts_ms", 10 * SECOND, "ws", "we")
+def _classified(spark, data_dir, columns, lateness_ms, size_ms=10 * SECOND):
+    rows = tumble(_arrivals(spark, data_dir, columns), "ts_ms", size_ms, "ws", "we")
     return classify_lateness(rows, "we", "m", lateness_ms=lateness_ms)
 
 
@@ -43,21 +44,15 @@ def late_rows_side_output(spark: SparkSession, data_dir: str, lateness_ms: int =
                           target: str | None = None) -> DataFrame:
     """Actions that miss their 10 s window's grace period, written as a side output.
 
-    The window results (per guid and window, the count of accepted rows) go to
-    ``<target>/windows`` and the late rows to ``<target>/late``; the late rows are
-    returned as written.
+    One pass writes accepted and late rows to folders of ``<target>/rows``; the counts of accepted rows per guid and window go to
+    ``<target>/windows``. The late rows are returned as written.
     """
     target = target or work_dir(spark, "late_rows_side_output")
-    rows = _classified(spark, data_dir, ["guid", "event_id"], lateness_ms)
-    (rows.where(F.col("lateness") != "too_late").groupBy("guid", "ws", "we").agg(F.count(F.lit(1)).alias("cnt"))
-         .select("guid", ms_ts(F.col("ws")).alias("window_start"), ms_ts(F.col("we")).alias("window_end"), "cnt")
-         .write.parquet(f"{target}/windows"))
-    (rows.where(F.col("lateness") == "too_late")
-         .select("record_id", "guid", "event_id", "ts_ms", ms_ts(F.col("ws")).alias("window_start"),
-                 (F.col("m") - F.col("ts_ms")).alias("lag_ms"))
-         .write.parquet(f"{target}/late"))
-    return spark.read.schema("record_id long, guid long, event_id string, ts_ms long, window_start timestamp, "
-                             "lag_ms long").parquet(f"{target}/late")
+    rows = _classified(spark, data_dir, ["guid", "event_id"], lateness_ms).withColumn("late", F.col("lateness") == "too_late")
+    rows = split_outputs(rows.drop("lateness"), f"{target}/rows", "late")
+    window = [ms_ts(F.col("ws")).alias("window_start"), ms_ts(F.col("we")).alias("window_end")]
+    rows.where("not late").groupBy("guid", "ws", "we").agg(F.count(F.lit(1)).alias("cnt")).select("guid", *window, "cnt").write.parquet(f"{target}/windows")
+    return rows.where("late").select("record_id", "guid", "event_id", "ts_ms", window[0], (F.col("m") - F.col("ts_ms")).alias("lag_ms"))
 
 
 def allowed_lateness_refires(spark: SparkSession, data_dir: str, lateness_ms: int = 2 * SECOND) -> DataFrame:
@@ -84,31 +79,29 @@ def allowed_lateness_refires(spark: SparkSession, data_dir: str, lateness_ms: in
 
 
 def marker_trigger_counts(spark: SparkSession, data_dir: str, marker: str = "e0x",
-                          keep_ms: int = 10 * SECOND) -> DataFrame:
-    """Per guid, 10 s window counts fired early at every marker and finally at window end.
+                          keep_ms: int = 10 * SECOND, size_ms: int = 10 * SECOND) -> DataFrame:
+    """Per guid, window counts fired early at every marker and finally at window end.
 
-    Markers are evicted before counting, and so are rows at least ``keep_ms`` older
-    than the newest row of the window; with a window no longer than ``keep_ms`` the
-    age rule can never remove a row. Rows arriving after the watermark passed their
-    window are dropped (no lateness).
+    Before each count, markers are evicted, and so are rows at least ``keep_ms`` older than the newest row of the window so far. Rows
+    arriving after the watermark passed their window are dropped (no lateness).
     """
-    size = 10 * SECOND
-    if size > keep_ms:
-        raise ValueError("age eviction is only supported for windows no longer than the keep interval")
-    rows = _classified(spark, data_dir, ["guid", "event_id"], 0).where(F.col("lateness") == "on_time")
+    rows = _classified(spark, data_dir, ["guid", "event_id"], 0, size_ms).where(F.col("lateness") == "on_time")
     is_marker = F.col("event_id") == marker
-    so_far = (Window.partitionBy("guid", "ws").orderBy("record_id")
-                    .rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("_n", F.count(F.when(~is_marker, 1)).over(so_far))
-    early = (rows.where(is_marker)
-                 .withColumn("fire_no", F.row_number().over(Window.partitionBy("guid", "ws").orderBy("record_id")) - 1)
-                 .select("guid", "ws", "we", "fire_no", F.lit(False).alias("is_final"), F.col("_n").alias("cnt")))
-    final = (rows.groupBy("guid", "ws", "we")
-                 .agg(F.count(F.when(is_marker, 1)).alias("fire_no"), F.count(F.when(~is_marker, 1)).alias("cnt"))
-                 .select("guid", "ws", "we", "fire_no", F.lit(True).alias("is_final"), "cnt"))
-    return (early.unionByName(final)
-                 .select("guid", ms_ts(F.col("ws")).alias("window_start"), ms_ts(F.col("we")).alias("window_end"),
-                         F.col("fire_no").cast("int"), "is_final", F.col("cnt").cast("long")))
+    # a row goes once a row at least keep_ms newer has arrived: its own arrival or that one's, whichever is later
+    newer = Window.partitionBy("guid", "ws").orderBy("ts_ms").rangeBetween(keep_ms, Window.unboundedFollowing)
+    leaves = F.greatest("record_id", F.min(F.when(~is_marker, F.col("record_id"))).over(newer))
+    steps = rows.withColumn("leaves", F.when(~is_marker & F.min(F.when(~is_marker, F.col("record_id"))).over(newer).isNotNull(), leaves)).select(
+        "guid", "ws", "we", is_marker.alias("fires"), F.inline(F.array(
+            F.struct(F.col("record_id").alias("at"), F.when(is_marker, 0).otherwise(1).alias("step")),
+            F.struct(F.col("leaves").alias("at"), F.lit(-1).alias("step"))))).where("at is not null")
+    so_far = Window.partitionBy("guid", "ws").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    fire_no = F.row_number().over(Window.partitionBy("guid", "ws").orderBy("at")) - 1
+    early = steps.withColumn("cnt", F.sum("step").over(so_far)).where("fires").select(
+        "guid", "ws", "we", fire_no.alias("fire_no"), F.lit(False).alias("is_final"), "cnt")
+    final = steps.groupBy("guid", "ws", "we").agg(F.count_if("fires").alias("fire_no"), F.sum("step").alias("cnt")).select(
+        "guid", "ws", "we", "fire_no", F.lit(True).alias("is_final"), "cnt")
+    return early.unionByName(final).select("guid", ms_ts(F.col("ws")).alias("window_start"), ms_ts(F.col("we")).alias("window_end"),
+                                           F.col("fire_no").cast("int"), "is_final", F.col("cnt").cast("long"))
 
 
 _ARRIVALS_SQL = """

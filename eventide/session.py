@@ -80,3 +80,9 @@ def cut_lineage(spark: SparkSession, df):
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def written(df, target: str):
+    """``df`` written as a new Parquet table ``target`` and read back."""
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

@@ -95,15 +95,28 @@ def write_partitioned(df: DataFrame, target: str, partition_by: Sequence[str], f
     w.format(fmt).save(target)
 
 
+def split_outputs(df: DataFrame, target: str, tag: str, *folders: str) -> DataFrame:
+    """Write all outputs of ``df`` in one pass, each row to the folder of its ``tag``, and return them as written.
+
+    Further ``folders`` divide each output. A filter on ``tag`` then reads the files of that output only.
+    """
+    write_partitioned(df, target, [tag, *folders], "parquet")
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def mark_partitions_done(spark: SparkSession, target: str, partition_by: Sequence[str], marker: str = "_SUCCESS",
-                         threads: int = 16) -> int:
+                         threads: int = 16, before: Sequence[str] | None = None) -> int:
     """Write an empty ``marker`` file into each partition folder of ``target`` that has none yet.
 
+    With ``before``, only folders whose values sort before these are marked; the others may still get rows.
     The folders are listed, not derived from the rows. The markers are independent metadata
-    writes, issued from a few driver threads. Returns the number of folders.
+    writes, issued from a few driver threads. Returns the number of marked folders.
     """
     jvm, pattern, fs = _fs(spark, "/".join([target, *[f"{c}=*" for c in partition_by]]))
     folders = [st.getPath() for st in fs.globStatus(pattern) or []]
+    if before is not None:
+        ends = "/".join(f"{c}={v}" for c, v in zip(partition_by, before, strict=True))
+        folders = [f for f in folders if "/".join(f.toString().split("/")[-len(partition_by):]) < ends]
 
     def touch(folder) -> None:
         path = jvm.org.apache.hadoop.fs.Path(folder, marker)

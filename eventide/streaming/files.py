@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.tables import table_path
@@ -37,11 +38,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 def write_file_stream(df: DataFrame, target: str, checkpoint: str, fmt: str = "parquet",
                       partition_by: Sequence[str] = (), max_records_per_file: int | None = None,
-                      processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None, name: str | None = None, files_per_folder: int = 1) -> StreamingQuery:
     """Start an exactly-once file sink; ``processing_time`` rolls files by age, the record cap by size.
 
-    Without ``processing_time`` the query processes what is available and stops.
+    Without ``processing_time`` the query processes what is available and stops. In each batch, the rows of a folder go to
+    ``files_per_folder`` tasks, so many input files do not become many small ones; raise it for large batches.
     """
+    if partition_by:
+        plain = [f.name for f in df.schema if f.dataType.typeName() not in ("map", "array", "struct", "variant")]
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(*plain), F.lit(files_per_folder)))
     w = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
