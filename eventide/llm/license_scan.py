@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,23 @@ NOTICES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification"),
     ("mpl", "mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose"),
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa"),
-    ("cc-by", "creative commons attribution"),
 )
+# Terms that a Creative Commons attribution licence can add, in the order of its name, with their spellings.
+TERMS = {"nc": ("noncommercial", "non commercial"), "nd": ("noderivatives", "no derivatives", "noderivs"), "sa": ("sharealike", "share alike")}
 NOT_WORD = bytes(c for c in range(128) if not (48 <= c <= 57 or 97 <= c <= 122))
 TO_SPACE = bytes.maketrans(NOT_WORD, b" " * len(NOT_WORD))
 
 
+def creative_commons() -> list[tuple[str, str]]:
+    """Labels and phrases of the six attribution licences."""
+    found = []
+    for terms in ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd")):
+        label = "-".join(("cc", "by", *terms))
+        found.append((label, f"licensed under {label.replace('-', ' ')}"))
+        found += [(label, " ".join(("creative commons attribution", *names))) for names in product(*(TERMS[t] for t in terms))]
+    return found
+
+
 def words_of(text: str) -> list[bytes]:
     """Runs of letters, digits and characters beyond ASCII, with A-Z in lower case."""
     return text.encode("utf-8", "replace").lower().translate(TO_SPACE).split(b" ")
@@ -36,7 +46,7 @@ def words_of(text: str) -> list[bytes]:
 
 def phrase_frequencies(docs: DataFrame, text: str = "text") -> Counter:
     """In how many texts each word of the phrases occurs (one row for each such word)."""
-    known = {w.encode() for _, p in NAMES + NOTICES for w in p.split()}
+    known = {w.encode() for _, p in (*NAMES, *NOTICES, *creative_commons()) for w in p.split()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -53,7 +63,7 @@ def phrase_frequencies(docs: DataFrame, text: str = "text") -> Counter:
 class LicenseIndex:
     def __init__(self, frequency: Counter):
         self.posts: dict[bytes, list] = {}
-        for base, group in ((True, NAMES), (False, NOTICES)):
+        for base, group in ((True, NAMES), (False, (*NOTICES, *creative_commons()))):
             for label, phrase in group:
                 words = [w.encode() for w in phrase.split()]
                 first, second = sorted(range(len(words)), key=lambda i: (frequency[words[i]], i))[:2]
@@ -61,7 +71,7 @@ class LicenseIndex:
 
     def scan(self, text: str) -> dict:
         words = [w for w in words_of(text) if w]
-        places, base, labels, longest = [], set(), set(), 0
+        places, base, notices = [], set(), {}
         for anchor in self.posts.keys() & set(words):
             at = -1
             for _ in range(words.count(anchor)):
@@ -71,11 +81,13 @@ class LicenseIndex:
                     if start < 0 or words[start + second:start + second + 1] != [phrase[second]]:
                         continue
                     if words[start:start + len(phrase)] == phrase:
-                        labels.add(label)
-                        longest = max(longest, len(phrase))
                         if named:
                             places.append(start)
                             base.add(label)
+                        # a longer phrase from the same word on names a stricter licence
+                        notices[named, start] = max(notices.get((named, start), (0, "")), (len(phrase), label))
+        labels = {label for _, label in notices.values()}
+        longest = max((n for n, _ in notices.values()), default=0)
         return {"n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
                 "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
                 "labels": ",".join(sorted(labels)), "score": 1 - 0.5 ** longest if labels else 0.0}

@@ -3,7 +3,7 @@
 Texts are folded first: lower case, look-alike letters of other scripts and digits or signs
 put for letters become plain letters. An Aho-Corasick automaton then finds all entries
 of the lexicon in one walk over the text. Hits inside an exception phrase ("trash can") do
-not count. The sum of weights is divided by a slowly growing function of the length.
+not count. The sum of weights is divided by a slowly growing function of the length, and for long texts by the length itself.
 
 The lexicon is a small list of common insults, extended and weighted by labelled texts.
 """
@@ -28,9 +28,12 @@ DEFAULT_WEIGHT = 4.0
 # Phrases whose words are harmless together.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "class clown", "pond scum", "soap scum", "loser bracket",
               "stupid simple")
+# Greek capitals that look like other Latin letters than their lower-case forms do.
+CAPITALS = str.maketrans("ΒΗΜΝΥΖ", "BHMNYZ")
 # Cyrillic and Greek letters, digits and signs that stand for the Latin letters below them.
-LOOKALIKES = str.maketrans("аеорсухіјѕαεορυικντ013457@$",
-                           "aeopcyxijsaeopuikvtoieastas")
+LOOKALIKES = str.maketrans("аеорсухіјѕмткнвαεορυικντ013457@$",
+                           "aeopcyxijsmtkhbaeopuikvtoieastas")
+LONG_TEXT = 20_000  # characters from which on a text is judged by how dense its insults are
 SIGNS_AFTER_WORD = regex.compile(r"[@$]+(?![\p{L}\p{N}])")
 WORD = regex.compile(r"\p{L}+")
 TRAINING_ROWS = 40_000  # bound on the labelled texts that the weights are learned from
@@ -38,7 +41,7 @@ TRAINING_ROWS = 40_000  # bound on the labelled texts that the weights are learn
 
 def fold(text: str) -> str:
     """Lower case with look-alikes replaced; signs that end a word become spaces."""
-    text = text.lower()
+    text = text.translate(CAPITALS).lower() if not text.isascii() else text.lower()
     if "$" in text or "@" in text:
         text = SIGNS_AFTER_WORD.sub(" ", text)
     return text.translate(LOOKALIKES)
@@ -79,13 +82,22 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     return lexicon
 
 
+def spellings(word: str) -> set[str]:
+    """A folded word, and its forms with a 1 put for any l, as folding reads 1 as i."""
+    forms = {""}
+    for c in word:
+        forms = {f + x for f in forms for x in ("li" if c == "l" and len(forms) < 8 else c)}
+    return forms
+
+
 class Matcher:
     """Finds lexicon entries as whole words and turns them into a score between 0 and 1."""
 
     def __init__(self, lexicon: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS):
         self.find = ahocorasick.Automaton()
-        for word, weight in lexicon.items():
-            self.find.add_word(fold(word), (len(fold(word)), weight))
+        for word, weight in sorted(lexicon.items(), key=lambda w: "l" not in w[0]):  # own spellings replace others' forms
+            for form in spellings(fold(word)):
+                self.find.add_word(form, (len(form), weight))
         for phrase in exceptions:
             self.find.add_word(fold(phrase), (len(fold(phrase)), None))
         self.find.make_automaton()
@@ -105,7 +117,7 @@ class Matcher:
             return 0.0
         covered = {i for a, b in spared for i in range(a, b + 1)}
         total = sum(weight for first, _, weight in hits if first not in covered)
-        return 1.0 - math.exp(-3.0 * total / math.log2(4 + len(text) / 6))
+        return 1.0 - math.exp(-3.0 * total / (math.log2(4 + len(text) / 6) * max(1.0, len(text) / LONG_TEXT)))
 
 
 def score_texts(docs: DataFrame, lexicon: dict[str, float], text: str = "text", score: str = "score",

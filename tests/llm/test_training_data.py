@@ -92,6 +92,45 @@ def test_folded_insults_and_exceptions():
     assert matcher.score("put it in the trash can") == 0 and matcher.score("idiotic") == 0 and matcher.score("") == 0
 
 
+def test_one_insult_does_not_condemn_a_book():
+    matcher = toxicity.Matcher({"stupid": 4.0, "moron": 4.0, "loser": 4.0})
+    calm = "a calm sentence of a long book. " * 5_000
+    assert matcher.score(calm + "stupid") < 0.1 < 0.3 < matcher.score("so stupid")
+    assert min(matcher.score(t) for t in ("МОRОN", "ΜΟRΟΝ", "1oser", "LOSER")) > 0.3
+
+
+def test_creative_commons_labels_name_every_term(spark):
+    rows = [(1, "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", ""), (2, "licensed under CC BY-NC-SA", ""),
+            (3, "Creative Commons Attribution 4.0. Elsewhere: Creative Commons Attribution Share-Alike", ""), (4, "licensed under CC BY", "")]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").select("license.labels").collect()
+    assert [r.labels for r in got] == ["cc-by-nc-nd", "cc-by-nc-sa", "cc-by,cc-by-sa", "cc-by"]
+
+
+def test_neighbours_equal_all_pairs_on_odd_rows_and_recall_is_high(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(30, 16))
+    vectors = centres[rng.integers(0, 30, 3_000)] + 0.5 * rng.normal(size=(3_000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist())] * 3 + [(7, vectors[7].tolist())] * 9 + [(9_999, [1.0, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def found(parts):
+        near = permutation_index.nearest(table.repartition(parts), F.col("vec_id") % 50 == 0).collect()
+        return {(r.query_id, r["rank"]): r.vec_id for r in near}
+
+    want = {}
+    for q in range(0, 3_000, 50):
+        likeness = unit @ unit[q]
+        likeness[q] = -2
+        want |= {(q, k + 1): int(i) for k, i in enumerate(np.argsort(-likeness)[:5])}
+    approximate = found(3)
+    assert approximate == found(11)
+    hits = sum(len({approximate[q, k] for k in range(1, 6)} & {want[q, k] for k in range(1, 6)}) for q in range(0, 3_000, 50))
+    assert hits >= 0.9 * len(want)
+    monkeypatch.setattr(permutation_index, "SAMPLE", 5_000)
+    assert found(2) == want
+
+
 def test_license_places(spark):
     rows = [(1, "The MIT License, mit-license", "a"), (2, None, "a")]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").select("license.*").collect()
