@@ -5,7 +5,7 @@ is the entropy of its contents over the host's different pages. Menus and notice
 page and score near 0; articles differ and score near 1. Unimportant branches are removed from each
 page. Elements whose tag or class names their role (navigation, adverts, forms) go at once, as a host
 with few pages gives no evidence. A class can also name the layout of what it wraps ("sidebar-left"), so an
-element that holds the article stays.
+element that holds the article stays; so does a form around the page, and the header of an article with its title.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.storage import stored
 
-ASIDE_TAGS = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe "
+ASIDE_TAGS = frozenset("head title script style noscript template nav header footer aside button select textarea iframe "
                        "svg dialog".split())
 ASIDE_NAMES = regex.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo|banner|cookies?|consent|notice|popup|sidebar|menu|"
                             r"nav\w*|breadcrumbs?|header|footer|comments?|share|social|related|newsletter)(?:$|[\s_-])", regex.I)
@@ -30,6 +30,11 @@ IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script st
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong "
                    "strike sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Start tags that end open elements, up to the element that holds them all: their own end tags may be left out.
+CELLS, ROWS, TERMS = (frozenset(t.split()) for t in ("td th", "tr td th", "dt dd"))
+ENDED_BY = {"li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])), "td": (CELLS, frozenset(["tr", "table"])), "th": (CELLS, frozenset(["tr", "table"])),
+            "tr": (ROWS, frozenset(["table"])), "dt": (TERMS, frozenset(["dl"])), "dd": (TERMS, frozenset(["dl"]))}
+NUMBER = regex.compile(r"\d+")
 MIN_PAGES = 5  # different pages that a node needs before its entropy counts
 MIN_IMPORTANCE = 0.2
 
@@ -43,7 +48,7 @@ class Blocks(HTMLParser):
         self.blocks: list[tuple[str, list[tuple[str, tuple[int, ...]]]]] = []
         self.parts: list[tuple[str, tuple[int, ...]]] = []
         self.named = 0
-        self.wrappers: set[int] = set()  # named elements that hold the article
+        self.wrappers: set[int] = set()  # of these, the ones that hold the article
         self.article_seen = False
 
     def flush(self) -> None:
@@ -62,6 +67,16 @@ class Blocks(HTMLParser):
         if tag in tags:
             del self.open[len(tags) - 1 - tags[::-1].index(tag):]
 
+    def close_implied(self, tag: str) -> None:
+        ended, holders = ENDED_BY[tag]
+        cut = len(self.open)
+        for i in reversed(range(len(self.open))):
+            if self.open[i][0] in holders:
+                break
+            if self.open[i][0] in ended:
+                cut = i
+        del self.open[cut:]
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.flush()
@@ -71,6 +86,8 @@ class Blocks(HTMLParser):
             self.close_last("p")  # a new block ends an open paragraph
         elif tag == "br":
             self.parts.append((" ", ()))
+        if tag in ENDED_BY:
+            self.close_implied(tag)
         if tag in EMPTY:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
@@ -78,11 +95,13 @@ class Blocks(HTMLParser):
         if not aside and (tag in ("main", "h1") or (tag == "article" and not self.article_seen)):
             self.wrappers.update(around)  # later articles can be comments or teasers
         self.article_seen |= tag == "article" and not aside
-        if (tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names)
-                and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))):
+        title_block = tag == "header" and any(o[0] == "article" for o in self.open)
+        if tag == "form" or title_block or (tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(names)
+                                            and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))):
             self.named += 1
             around = (*around, self.named)
-        self.open.append((tag, f"{path}/{tag}.{names}" if tag not in INLINE else path, aside or tag in ASIDE_TAGS, around))
+        own = f"{path}/{tag}.{NUMBER.sub('0', names)}" if tag not in INLINE else path  # page numbers in names are no layout
+        self.open.append((tag, own, aside or (tag in ASIDE_TAGS and not title_block), around))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:

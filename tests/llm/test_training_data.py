@@ -167,6 +167,20 @@ def test_layout_names_and_open_heads_keep_the_article():
         assert text(f"<html><head><title>Name</title>{start}{article}") == ["Title", "Text"]
 
 
+def test_ordinary_pages_keep_their_article():
+    def text(html):
+        return [b["text"] for b in page_text.blocks_of(html)]
+
+    article = "<article><header><h1>Title</h1><p>By A. N. Author</p></header><p>Text</p></article>"
+    assert text(f"<body><form action='/'><header><h1>Site</h1></header>{article}<button>Send</button></form>") == ["Title", "By A. N. Author", "Text"]
+    assert text(f"<body><form>Search <input></form>{article}") == ["Title", "By A. N. Author", "Text"]
+    assert text("<table><tr><td class='sidebar'>Links<td><p>Main text<tr><td>More</table>") == ["Main text", "More"]
+    assert text("<ul><li class='ad'>Buy<li>One<ul><li>Inner</ul><li>Two</ul><dl><dt>Term<dd>Meaning</dl>") == ["One", "Inner", "Two", "Term", "Meaning"]
+    items = page_text.blocks_of("<ul>" + "".join(f"<li>Item {i}" for i in range(10_000)))
+    assert len(items) == 10_000 and max(len(b["path"]) for b in items) < 20
+    assert len({b["path"] for i in (77, 78) for b in page_text.blocks_of(f"<div class='postid-{i}'>Text</div>")}) == 1
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [1.0, float("nan")]), (5, [0.0, 1.0])]
     found = permutation_index.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
