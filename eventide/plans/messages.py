@@ -112,9 +112,9 @@ def event_hour_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = clocked.where("watermark_ms is not null").groupBy(F.floor(F.col("watermark_ms") / hour_ms).alias("k")).agg(F.min(place).alias("at"))
     hour = F.floor(F.col("t") / hour_ms)
     hours = events.select(hour.alias("hour")).distinct().withColumn("k", F.col("hour") + 1)
+    steps = hours.unionByName(reached, allowMissingColumns=True).groupBy("k").agg(F.max("hour").alias("hour"), F.min("at").alias("at"))
     later = Window.orderBy(F.desc("k")).rangeBetween(Window.unboundedPreceding, 0)  # over one row for each hour
-    commits = (hours.unionByName(reached, allowMissingColumns=True).withColumn("commit", F.min("at").over(later))
-               .where("hour is not null").select("hour", "commit"))
+    commits = steps.withColumn("commit", F.min("at").over(later)).where("hour is not null").select("hour", "commit")
     in_time = F.col("commit").isNull() | (place <= F.col("commit"))
     counts = events.withColumn("hour", hour).join(commits, "hour").groupBy("hour", "commit").agg(
         F.count_if(in_time).alias("in_time"), F.count_if(~in_time).alias("late"))
