@@ -4,6 +4,7 @@ checkpoint neither lose nor repeat rows, also after a failure injected mid-strea
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, sf_dir, spark_rows
@@ -47,6 +48,7 @@ def test_previous_value_stream_survives_injected_failure(spark, scratch):
     from eventide.plans.ordered import recoverable_prev_value
     from eventide.streaming.files import write_file_stream
     from eventide.streaming.prev_value import pair_with_previous, previous_values
+    from eventide.streaming.recovery import run_with_restarts
 
     src = os.path.join(scratch, "in")
     os.makedirs(src)
@@ -62,16 +64,12 @@ def test_previous_value_stream_survives_injected_failure(spark, scratch):
 
     schema = spark.read.parquet(src).schema
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    failures = 0
-    for _ in range(3):
+
+    def start(_failures):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(src)
-        q = write_file_stream(previous_values(stream, failing_once), out, ckpt)
-        try:
-            q.awaitTermination()
-            break
-        except Exception:
-            failures += 1
-    assert failures == 1 and os.path.exists(flag)
+        return write_file_stream(previous_values(stream, failing_once), out, ckpt)
+
+    assert run_with_restarts(start) == 1 and os.path.exists(flag)
     got = spark.read.parquet(out)
     want = recoverable_prev_value(spark, sf_dir("sf0.001"))
     cols = ["record_id", "guid", "value"]
@@ -350,3 +348,21 @@ def test_rolling_word_count_stream_equals_batch(spark, scratch):
     cols = ["line_id", "pos", "word", "cnt"]
     assert_same_rows(spark_rows(spark.read.parquet(out), cols),
                      spark_rows(word_count_rolling(spark, sf_dir("sf0.001")), cols))
+
+
+def test_last_failure_is_raised_after_all_restarts(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from eventide.streaming.files import stream_table, write_file_stream
+    from eventide.streaming.recovery import run_with_restarts
+
+    starts = []
+
+    def start(failures):
+        starts.append(failures)
+        rows = stream_table(spark, sf_dir("odd"), "text_lines").select(F.raise_error(F.lit("always")).cast("string").alias("x"))
+        return write_file_stream(rows, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+
+    with pytest.raises(StreamingQueryException):
+        run_with_restarts(start, restarts=2)
+    assert starts == [0, 1, 2]
