@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 
 @pandas_udf(StringType())
@@ -76,7 +76,8 @@ class Accumulator:
 
     ``accumulate(rows) -> state`` folds raw rows of one key (a DataFrame) into a
     one-row state dict; ``merge(states) -> state`` combines states of one key;
-    ``finish(state) -> dict`` gives the output columns.
+    ``finish(state)`` gives the output columns as a dict, or a list of dicts for an
+    aggregate that returns any number of rows.
     """
 
     state_schema: str
@@ -89,6 +90,7 @@ class Accumulator:
 def run_accumulator(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> DataFrame:
     key_schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     keys = list(keys)
+    columns = keys + StructType.fromDDL(acc.output_schema).names
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = []
@@ -107,7 +109,8 @@ def run_accumulator(df: DataFrame, keys: Sequence[str], acc: Accumulator) -> Dat
 
     def final(states: pd.DataFrame) -> pd.DataFrame:
         key = {k: states[k].iloc[0] for k in keys}
-        return pd.DataFrame([{**key, **acc.finish(acc.merge(states))}])
+        done = acc.finish(acc.merge(states))
+        return pd.DataFrame([{**key, **row} for row in ([done] if isinstance(done, dict) else done)], columns=columns)
 
     partials = df.mapInPandas(partial, schema=f"{key_schema}, {acc.state_schema}")
     return partials.groupBy(*keys).applyInPandas(final, schema=f"{key_schema}, {acc.output_schema}")
@@ -137,6 +140,15 @@ MEAN = Accumulator("rows long, n long, total double", "users long, avg_age doubl
                    _mean_accumulate, _mean_merge, _mean_finish)
 
 
+def largest(n: int, value: str) -> Accumulator:
+    """The ``n`` largest values of the column ``value`` per key, one row each with its rank ``rn``; nulls are left out."""
+    def merge(states: pd.DataFrame) -> dict:
+        return {"top": sorted((v for top in states["top"] for v in top), reverse=True)[:n]}
+
+    return Accumulator("top array<long>", f"rn int, {value} long", lambda rows: {"top": rows[value].dropna().nlargest(n).astype("int64").tolist()},
+                       merge, lambda state: [{"rn": i, value: v} for i, v in enumerate(state["top"], 1)])
+
+
 def java_split(text, sep: str = ","):
     """Split like a Java ``String.split``: trailing empty fields are dropped.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import tables
+from eventide.functions.udfs import largest, run_accumulator
 from eventide.operators.prefix import bucket_bounds, default_buckets, prefix_scan, with_bucket
 from eventide.session import cut_lineage
 
@@ -108,6 +109,15 @@ def action_time_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
         "event_id", "app_version", "percentile", "actions", "time_ms")
 
 
+def longest_times_per_action(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The longest times spent on each kind of action, by a user-defined aggregate that returns several rows.
+
+    Each task keeps ``n`` values per kind and only these are merged, so no task gathers the rows of a frequent kind.
+    """
+    acts = tables.app_events(spark, data_dir, ["event_id", "act_time_ms"], where=F.col("act_time_ms").isNotNull())
+    return run_accumulator(acts.select("event_id", "act_time_ms"), ["event_id"], largest(n, "act_time_ms"))
+
+
 PURCHASE_FUNNEL_SQL = """
 WITH a AS (SELECT DISTINCT record_id, guid, session_id, ts_ms, event_id, release_channel FROM app_events),
 o AS (SELECT *, row_number() OVER (PARTITION BY guid, session_id ORDER BY ts_ms, record_id) AS n FROM a),
@@ -145,3 +155,9 @@ SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_paid_at) - 1) // count(*) OVER ()
        (1 + 5 * (rank() OVER (ORDER BY paid) - 1) // count(*) OVER ())::INTEGER AS m_score
 FROM c
 """
+
+LONGEST_TIMES_PER_ACTION_SQL = """
+WITH a AS (SELECT DISTINCT record_id, event_id, act_time_ms FROM app_events WHERE act_time_ms IS NOT NULL)
+SELECT event_id, row_number() OVER (PARTITION BY event_id ORDER BY act_time_ms DESC)::INTEGER AS rn, act_time_ms
+FROM a QUALIFY rn <= 2
+"""

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from eventide.functions.udfs import largest, run_accumulator
 from eventide.plans.journeys import action_time_percentiles, fifths, steps_reached
 from helpers import sf_dir
 
@@ -50,3 +51,9 @@ def test_percentiles_are_values_of_about_the_right_rank(spark):
             assert r.actions == len(times) and r.time_ms in times
             assert sum(t <= r.time_ms for t in times) * 100 >= (r.percentile - 1) * len(times)
             assert sum(t < r.time_ms for t in times) * 100 <= (r.percentile + 1) * len(times)
+
+
+def test_largest_values_of_a_key_without_any(spark):
+    rows = spark.createDataFrame([("a", 3), ("a", None), ("a", 3), ("a", 1), ("b", None), (None, 2)], "k string, v long")
+    found = run_accumulator(rows, ["k"], largest(2, "v"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("a", 1, 3), ("a", 2, 3), (None, 1, 2)], key=str)

@@ -13,9 +13,9 @@ import pytest
 import eventide.plans
 from helpers import sf_dir
 
-# Jobs that run user code in Python on purpose: a registered pandas UDF and a
-# user-defined accumulator.
-PYTHON_BY_DESIGN = {"udf_upper_name", "gender_mean_age"}
+# Jobs that run user code in Python on purpose: a registered pandas UDF and
+# user-defined accumulators.
+PYTHON_BY_DESIGN = {"udf_upper_name", "gender_mean_age", "longest_times_per_action"}
 # Jobs that start a stream or write before returning their read-back result.
 WRITERS = {"hourly_parquet_buckets", "rolling_json_files", "word_count_stream", "partitioned_event_files",
            "text_csv_export", "enrich_route_upsert", "kv_session_store", "kv_hash_store", "jdbc_guid_upsert",
