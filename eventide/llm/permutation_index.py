@@ -8,6 +8,7 @@ against all rows, and each task returns only its own best few.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4_000  # queries that are sent to the tasks at once
-SAMPLE = 2_000  # rows that set each query's footrule limit; smaller tables are ranked in full
+SAMPLE = 2_000  # rows, at most, that set each query's footrule limit
 
 
 def usable(vector: str) -> Column:
@@ -26,12 +27,12 @@ def usable(vector: str) -> Column:
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding",
-            pivots: int = 64, prefix: int = 16, share: float = 0.5) -> DataFrame:
+            pivots: int = 128, prefix: int = 32, share: float = 0.5) -> DataFrame:
     """Rows (query_id, rank, vec_id, score): the ``k`` nearest rows found for each row that meets ``queries``.
 
     Unusable vectors and null ids take no part; ties go to the smaller id, and repeated rows count once. ``share`` is the part of the rows, by
-    footrule, that is ranked exactly; its limit for a query comes from a fixed sample, so results do not depend on how rows are
-    dealt to tasks. If vectors differ in length, those of the most common length take part.
+    footrule, that is ranked exactly, and never fewer than ``k``; its limit for a query comes from a fixed sample, so results do not
+    depend on how rows are dealt to tasks. Tables of any size are searched alike. If vectors differ in length, those of the most common length take part.
     """
     spark = vectors.sparkSession
     usable_rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), queries.alias("q")).where(
@@ -41,8 +42,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_
     if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = usable_rows.where(F.size("v") == length.n).dropDuplicates(["id", "v"])
-    sample = np.stack(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE + 1).select("v").toPandas()["v"].to_list()).astype(float)
-    whole = len(sample) <= SAMPLE
+    sampled = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "v").toPandas()
+    sample_ids, sample = sampled["id"].to_numpy(), np.stack(sampled["v"].to_list()).astype(float)
     some = sample[:pivots]
     base = some / np.linalg.norm(some, axis=1, keepdims=True)
     m = min(prefix, len(base))
@@ -60,6 +61,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_
         return near
 
     posted = inverted(sample)
+
+    def limit(mine: np.ndarray, own: int) -> float:
+        """The closeness that the best ``share`` of the other sampled rows reach, ``k`` rows at least; 0 if there are fewer."""
+        near = np.sort(closeness(mine, posted)[sample_ids != own])[::-1]
+        last = max(k, math.ceil(share * len(near)))
+        return near[last - 1] if last <= len(near) else 0.0
+
     asked = rows.where("q")
     blocks = max(1, -(-asked.count() // BLOCK) * 2 - 1)
     found = None
@@ -72,7 +80,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             ids, asked_vectors = sent.value
             orders = np.argsort(-(asked_vectors @ base.T), axis=1, kind="stable")[:, :m]
-            limits = [0] * len(ids) if whole else [np.quantile(closeness(mine, posted), 1 - share) for mine in orders]
+            limits = [limit(mine, own) for mine, own in zip(orders, ids, strict=True)]
             lengths = np.sqrt((asked_vectors ** 2).sum(axis=1))
             for batch in batches:
                 if not batch.num_rows:

@@ -1,6 +1,7 @@
 """Small, invented rows with odd cases: nulls, empty texts, copies, ties. All personal data is made up."""
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -114,8 +115,8 @@ def test_neighbours_equal_all_pairs_on_odd_rows_and_recall_is_high(spark, monkey
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    def found(parts):
-        near = permutation_index.nearest(table.repartition(parts), F.col("vec_id") % 50 == 0).collect()
+    def found(parts, **options):
+        near = permutation_index.nearest(table.repartition(parts), F.col("vec_id") % 50 == 0, **options).collect()
         return {(r.query_id, r["rank"]): r.vec_id for r in near}
 
     want = {}
@@ -127,8 +128,27 @@ def test_neighbours_equal_all_pairs_on_odd_rows_and_recall_is_high(spark, monkey
     assert approximate == found(11)
     hits = sum(len({approximate[q, k] for k in range(1, 6)} & {want[q, k] for k in range(1, 6)}) for q in range(0, 3_000, 50))
     assert hits >= 0.9 * len(want)
+    assert found(2, share=1.0) == want
     monkeypatch.setattr(permutation_index, "SAMPLE", 5_000)
-    assert found(2) == want
+    assert found(2) == shortlisted(vectors, range(0, 3_000, 50))
+
+
+def shortlisted(vectors, queries, k=5, pivots=128, prefix=32):
+    """The nearest rows among the better half by footrule, which a table that fits the sample gets like any other."""
+    def hashed(i):
+        h = xxhash.xxh64_intdigest(i.to_bytes(8, "little"), 42)
+        return h - (1 << 64) if h >> 63 else h
+
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    order = np.argsort(-(vectors @ unit[sorted(range(len(vectors)), key=hashed)[:pivots]].T), axis=1, kind="stable")[:, :prefix]
+    places = [{int(p): i for i, p in enumerate(row)} for row in order]
+    found = {}
+    for q in queries:
+        near = {i: sum(prefix - abs(there[p] - at) for p, at in places[q].items() if p in there) for i, there in enumerate(places) if i != q}
+        limit = sorted(near.values(), reverse=True)[-(-len(near) // 2) - 1]
+        best = sorted((i for i in near if near[i] >= limit), key=lambda i: -(unit[i] @ unit[q]))[:k]
+        found |= {(q, rank): i for rank, i in enumerate(best, 1)}
+    return found
 
 
 def test_license_places(spark):
