@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide import tables
 from eventide.functions.time import ms_ts
-from eventide.operators.count_windows import number_rows, sliding_count_windows, tumbling_count_windows
+from eventide.operators.count_windows import distinct_values, number_rows, sliding_count_windows, tumbling_count_windows, with_previous
 from eventide.operators.prefix import prefix_scan
 
 SECOND = 1000
@@ -153,14 +153,16 @@ def count_window_slide(spark: SparkSession, data_dir: str, size: int = 10, slide
 
 def count_window_global(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """Count windows over all actions without a key: tumbling and sliding."""
-    acts = number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id",
-                       bounds_from=_raw(spark, data_dir))
+    acts = with_previous(number_rows(_actions(spark, data_dir, ["guid", "act_time_ms"]), "record_id",
+                                     bounds_from=_raw(spark, data_dir)), "guid", size)
     aggs = [F.min("record_id").alias("first_record_id"), F.max("record_id").alias("last_record_id"),
-            F.count(F.lit(1)).alias("cnt"), _sum_act(), F.count_distinct("guid").alias("users")]
-    tumbling = (tumbling_count_windows(acts, size, [], aggs)
+            F.count(F.lit(1)).alias("cnt"), _sum_act()]
+    in_tumbling = distinct_values("guid", (F.col("window_no") - 1) * size + 1).alias("users")
+    in_sliding = distinct_values("guid", F.col("end_no") - size + 1).alias("users")
+    tumbling = (tumbling_count_windows(acts, size, [], [*aggs, in_tumbling])
                 .select(F.lit("tumble").alias("kind"), (F.col("window_no") * size).alias("end_no"),
                         "first_record_id", "last_record_id", "cnt", "sum_act_time", "users"))
-    sliding = (sliding_count_windows(acts, size, slide, [], aggs)
+    sliding = (sliding_count_windows(acts, size, slide, [], [*aggs, in_sliding])
                .select(F.lit("slide").alias("kind"), "end_no", "first_record_id", "last_record_id", "cnt",
                        "sum_act_time", "users"))
     return tumbling.unionByName(sliding)

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.count_windows import number_rows, sliding_count_windows, tumbling_count_windows
+from eventide.operators import count_windows
+from eventide.operators.count_windows import distinct_values, number_rows, sliding_count_windows, tumbling_count_windows, with_previous
 from eventide.operators.sessions import assign_sessions
 
 
@@ -39,6 +40,18 @@ def test_sessions_match_loop(spark, seed, keyed):
     assert {r["rid"]: r["s"] for r in got.collect()} == _sessions(rows, 30, keyed)
 
 
+def test_distinct_values_of_windows_match_loop_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(count_windows, "BLOCK", 2)
+    rows = _rows(6)
+    numbered = with_previous(number_rows(spark.createDataFrame(rows, "rid long, k string, t long"), "rid"), "k", 10)
+    tumbling = tumbling_count_windows(numbered, 10, [], [distinct_values("k", (F.col("window_no") - 1) * 10 + 1).alias("n")])
+    sliding = sliding_count_windows(numbered, 10, 3, [], [distinct_values("k", F.col("end_no") - 9).alias("n")])
+    assert "distinct" not in sliding._jdf.queryExecution().executedPlan().toString()
+    keys = [k for _, k, _ in rows]
+    assert {r.window_no: r.n for r in tumbling.collect()} == {n: len({*keys[n * 10 - 10:n * 10]} - {None}) for n in range(1, 31)}
+    assert {r.end_no: r.n for r in sliding.collect()} == {e: len({*keys[max(0, e - 10):e]} - {None}) for e in range(3, 301, 3)}
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_count_windows_match_loop(spark, seed):
     rows = _rows(seed)
