@@ -94,7 +94,7 @@ def test_top_two_per_group(spark):
 def test_split_keeps_leading_drops_trailing(spark):
     df = spark.createDataFrame([("13888,137,1354455",), (",a,,b,,",), (",,,",), ("",), (None,)], "s string")
     got = [r["p"] for r in df.select(java_split(F.col("s")).alias("p")).collect()]
-    assert got == [["13888", "137", "1354455"], ["", "a", "", "b"], [], [], None]
+    assert got == [["13888", "137", "1354455"], ["", "a", "", "b"], [], [""], None]
 
 
 def test_watermark_and_lateness(spark):
