@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 400_000  # pre-tokens whose ids a Python worker keeps; only speed depends on it
+REMEMBERED = 200_000  # pre-tokens whose ids a Python worker keeps; only speed depends on it
+SLICE = 500  # texts that are encoded or decoded at once; only memory depends on it
 
 SPREAD = 0x9E3779B97F4A7C15  # odd, so that displacements reach all 64-bit values
 MASK = (1 << 64) - 1
@@ -192,6 +193,13 @@ def decode_batch(table: pa.Array, ids: pa.Array) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), data]).cast(pa.binary())
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """All rows of ``batches`` in order, a few at a time, so that a task never holds the results of a whole batch."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with a column ``ids`` (array<int>): the token ids of each whole text.
@@ -203,8 +211,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield codec.value.encode_batch(batch)
+        for part in slices(batches):
+            yield codec.value.encode_batch(part)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -220,8 +228,8 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decod
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield decode_batch(table.value, batch)
+        for part in slices(batches):
+            yield decode_batch(table.value, part)
 
     return docs.withColumn(decoded, decode(F.col(ids)))
 

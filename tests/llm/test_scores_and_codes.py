@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -64,6 +65,11 @@ def test_ids_equal_those_of_the_public_encoder_and_decode_to_the_text(spark):
         assert r.source == "kept" and list(r.ids or []) == public.encode_ordinary(text) and bytes(r.decoded) == text.encode()
 
 
+def test_large_batches_are_encoded_a_few_texts_at_a_time():
+    parts = list(byte_pairs.slices(iter([pa.array(range(1_203)), pa.array([], pa.int64()), pa.array([7])])))
+    assert max(map(len, parts)) <= 500 and [x for part in parts for x in part.to_pylist()] == [*range(1_203), 7]
+
+
 def judged(scores, labels, label: str) -> tuple[float, float]:
     """Precision and recall of the predictions for held-out labels."""
     rows = scores.where("held_out").join(labels, "doc_id").groupBy("predicted", label).count().collect()
